@@ -21,10 +21,21 @@ def normalize_name_text(s: str | None) -> str | None:
     return _SPACES.sub(" ", s.strip())
 
 
-@F.pandas_udf(T.StringType())
-def normalize_name(names: pd.Series) -> pd.Series:
-    """Vectorised ``normalize_name_text``; Spark has no built-in Unicode normaliser."""
-    return names.map(normalize_name_text, na_action="ignore")
+def _name_normalizer():
+    # Built in a closure so the function ships to Python workers by value and
+    # needs no import of this package there.
+    spaces = re.compile(r"\s+")
+    nfc = unicodedata.normalize
+
+    def normalize(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: spaces.sub(" ", nfc("NFC", s).casefold().strip()), na_action="ignore")
+
+    return F.pandas_udf(normalize, T.StringType())
+
+
+# Vectorised ``normalize_name_text`` as a column function; Spark has no
+# built-in Unicode normaliser.
+normalize_name = _name_normalizer()
 
 
 # Fixed-width layout of a report line: rank, name, net, elevation, depression,

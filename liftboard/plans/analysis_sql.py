@@ -8,15 +8,31 @@ fixed point as the Spark plan, so totals agree to the last bit.
 
 from __future__ import annotations
 
-# Stages shared by every query below, as common table expressions.
-ANALYSIS_STAGES = """
-WITH weekly AS (
+def analysis_stages(
+    source: str = "player_weeks",
+    first_season: int = 2006,
+    last_season: int = 2024,
+    min_games: int = 6,
+    min_qbs: int = 2,
+    min_starts: int = 50,
+    min_receivers: int = 10,
+    yards_weight: float = 0.5,
+    with_ctes: str = "",
+) -> str:
+    """The analysis stages as common table expressions over the feed ``source``.
+
+    ``with_ctes`` are extra expressions placed first, such as one that builds
+    ``source`` itself.
+    """
+    w = repr(float(yards_weight))
+    return f"""
+WITH {with_ctes}weekly AS (
     SELECT season, week, season_type, recent_team, player_id, player_display_name, position,
            attempts,
            CASE WHEN isnan(receiving_yards) THEN NULL ELSE receiving_yards END AS receiving_yards,
            receiving_tds, targets, receptions
-    FROM player_weeks
-    WHERE season_type = 'REG' AND season BETWEEN 2006 AND 2024
+    FROM {source}
+    WHERE season_type = 'REG' AND season BETWEEN {first_season} AND {last_season}
 ),
 receivers AS (
     SELECT season, week, season_type, recent_team, player_id, player_display_name, position,
@@ -84,13 +100,13 @@ stints AS (
     FROM stint_rates
 ),
 qualifying AS (
-    SELECT * FROM stints WHERE games_together >= 6
+    SELECT * FROM stints WHERE games_together >= {min_games}
 ),
 exposure AS (
     SELECT player_id, count(DISTINCT qb_id) AS num_total_qbs, count(*) AS total_qualifying_seasons
     FROM qualifying
     GROUP BY player_id
-    HAVING count(DISTINCT qb_id) >= 2
+    HAVING count(DISTINCT qb_id) >= {min_qbs}
 ),
 cohort AS (
     SELECT q.* FROM qualifying q WHERE q.player_id IN (SELECT player_id FROM exposure)
@@ -144,7 +160,7 @@ pair_totals AS (
            min(era_adj_ypg) AS worst_era_adj_ypg, min(era_adj_tdpg) AS worst_era_adj_tdpg,
            CAST(sum(games_together) AS BIGINT) AS total_games
     FROM flagged
-    WHERE qb_id IN (SELECT qb_id FROM starts WHERE career_starts >= 50)
+    WHERE qb_id IN (SELECT qb_id FROM starts WHERE career_starts >= {min_starts})
     GROUP BY qb_id, qb_name, player_id, player_display_name, position
 ),
 pairs AS (
@@ -175,8 +191,8 @@ oe AS (
 ),
 blends AS (
     SELECT *,
-           0.5::DOUBLE * elev_ypg_oe + (1.0::DOUBLE - 0.5::DOUBLE) * elev_tdpg_oe AS elev_blended,
-           0.5::DOUBLE * depr_ypg_oe + (1.0::DOUBLE - 0.5::DOUBLE) * depr_tdpg_oe AS depr_blended
+           {w}::DOUBLE * elev_ypg_oe + (1.0::DOUBLE - {w}::DOUBLE) * elev_tdpg_oe AS elev_blended,
+           {w}::DOUBLE * depr_ypg_oe + (1.0::DOUBLE - {w}::DOUBLE) * depr_tdpg_oe AS depr_blended
     FROM oe
 ),
 scores AS (
@@ -193,7 +209,7 @@ scores AS (
     FROM blends b LEFT JOIN starts s ON b.qb_id = s.qb_id
 ),
 board AS (
-    SELECT * FROM scores WHERE qualifying_receivers >= 10
+    SELECT * FROM scores WHERE qualifying_receivers >= {min_receivers}
 ),
 ranked AS (
     SELECT row_number() OVER (ORDER BY round(net_blended, 9) DESC, qb_id, qb_name) AS rank, *
@@ -201,6 +217,10 @@ ranked AS (
 )
 """
 
+
+# Stages under the default parameters, shared by the queries below.
+ANALYSIS_STAGES = analysis_stages()
+
 STINT_COLUMNS_SQL = """season, qb_id, qb_name, player_id, player_display_name, position,
        games_together, total_rec_yards, total_rec_tds, total_targets, total_receptions,
        raw_ypg, raw_tdpg, lg_ypg, lg_tdpg, era_adj_ypg, era_adj_tdpg"""
