@@ -268,3 +268,13 @@ SELECT rank, qb_id, qb_name, net_blended, elev_blended, depr_blended, qualifying
 FROM ranked
 WHERE rank <= 10 OR rank > (SELECT count(*) FROM ranked) - 5
 """
+
+FULL_ANALYSIS_RUN_SQL = ANALYSIS_STAGES + """
+SELECT 'leaderboard' AS output, count(*) AS row_count FROM board
+UNION ALL SELECT 'pairs', count(*) FROM pairs
+UNION ALL SELECT 'baseline', count(*) FROM baseline
+"""
+
+SEASON_PARTITIONED_STORE_SQL = """
+SELECT season, count(*) AS rows FROM player_weeks GROUP BY season
+"""
