@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.llm.pretokens import pretoken_starts
+from liftboard.llm.words import running_hash, span_hash, text_slices
 from liftboard.session import table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 1 << 19
-SLICE_CHARACTERS = 1 << 20
+# Longer pre-tokens, in bytes, are merged one by one, in time that hardly grows faster than they do.
+SHORT = 48
+NO_PAIR = 1 << 30
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,35 +67,83 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Pieces(dict):
-    """Ids of pre-tokens, merged when first asked for."""
+    """Ids of pre-tokens as packed 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-
-    def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= CACHED_PIECES:
+        self.single = np.array([ranks[bytes([x])] for x in range(256)])
+        pairs = sorted(
+            (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
+            for token, rank in ranks.items()
+            for k in range(1, len(token))
+            if token[:k] in ranks and token[k:] in ranks
+        )
+        self.pairs, self.joined = np.array(pairs).T.copy()
+
+    def find(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece; pieces that are not known yet are merged together."""
+        new = [p for p in pieces if p not in self]
+        if len(self) + len(new) > CACHED_PIECES:
             self.clear()
-        self[piece] = ids = merge_pairs(piece.encode(), self.ranks)
-        return ids
-
-
-def encode_texts(texts: list[str], pieces: _Pieces) -> Iterator[np.ndarray]:
-    """The ids of each text."""
-    row = 0
-    while row < len(texts):
-        stop, size = row + 1, len(texts[row])
-        while stop < len(texts) and size + len(texts[stop]) <= SLICE_CHARACTERS:
-            size += len(texts[stop])
-            stop += 1
-        joined = "".join(texts[row:stop])
-        limits = np.cumsum([0, *map(len, texts[row:stop])])
-        starts = pretoken_starts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), limits[:-1])
-        first = np.searchsorted(starts, limits)
-        cuts = [*starts.tolist(), len(joined)]
-        for a, b in zip(first, first[1:]):
-            own = map(joined.__getitem__, map(slice, cuts[a:b], cuts[a + 1 : b + 1]))
-            yield np.fromiter(chain.from_iterable(map(pieces.__getitem__, own)), np.int32)
-        row = stop
+            new = pieces
+        short = [p for p in new if len(p) <= SHORT]
+        ids, sizes = self.merge_side_by_side(short)
+        raw, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(sizes)).tolist()
+        self.update(zip(short, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        self.update((p, array("i", merge_pairs(p, self.ranks)).tobytes()) for p in new if len(p) > SHORT)
+        return [self[p] for p in pieces]
+
+    def merge_side_by_side(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What merge_pairs gives for each piece, by joining one pair of every piece at a time."""
+        ids = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        ranks = self._ranks(ids, piece, np.arange(len(ids)))
+        done = [(piece[:0], ids[:0])]
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
+            open_pieces = best < NO_PAIR << 32
+            at = best[open_pieces] & 0xFFFFFFFF
+            ids[at] = ranks[at]
+            going = np.repeat(open_pieces, np.diff(np.append(starts, len(ids))))
+            done.append((piece[~going], ids[~going]))
+            going[at + 1] = False
+            place = np.cumsum(going) - 1
+            ids, piece, ranks, at = ids[going], piece[going], ranks[going], place[at]
+            for k in (at, at[at > 0] - 1):
+                ranks[k] = self._ranks(ids, piece, k)
+        piece, ids = map(np.concatenate, zip(*done))
+        return ids[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(pieces))
+
+    def _ranks(self, ids: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pair that begins at each of the places ``at``."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] << 32 | ids[after]
+        k = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[k] == pair) & (piece[at] == piece[after]) & (after > at), self.joined[k], NO_PAIR)
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places starts[0], starts[0] + 1 and so on for sizes[0] places, then those from starts[1] on."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def encode_texts(data: np.ndarray, offsets: np.ndarray, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all tokens of UTF-8 texts laid end to end, and the number of tokens before each text and in all."""
+    raw = data.tobytes()
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    points = np.frombuffer(raw.decode().encode("utf-32-le"), np.uint32)
+    starts = characters[pretoken_starts(points, np.searchsorted(characters, offsets[:-1]))]
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    # Each distinct pre-token is looked up once.
+    _, first, piece = np.unique(span_hash(running_hash(data), starts, ends), return_index=True, return_inverse=True)
+    found = pieces.find([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    ids = np.frombuffer(b"".join(found), np.int32)
+    tokens = sizes[piece]
+    before = np.append(0, np.cumsum(tokens))[np.searchsorted(starts, offsets)]
+    return ids[spread((np.cumsum(sizes) - sizes)[piece], tokens)], before
 
 
 def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -108,16 +159,16 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
         lengths = np.zeros(max(shared.value.values()) + 1, np.int32)
         for token, rank in shared.value.items():
             lengths[rank] = len(token)
-        for whole in batches:
-            for start in range(0, len(whole), 2000):
-                batch = whole.slice(start, 2000)
-                ids = list(encode_texts(pc.fill_null(batch.column("text"), "").to_pylist(), pieces))
-                limits = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-                ends = [np.cumsum(lengths[x], dtype=np.int32) - lengths[x] for x in ids]
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column("text")):
+                ids, limits = encode_texts(data, offsets, pieces)
+                places = np.cumsum(lengths[ids]) - lengths[ids] - np.repeat(offsets[:-1], np.diff(limits))
+                limits = pa.array(limits, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id"),
-                        *(pa.ListArray.from_arrays(limits, np.concatenate(x)) for x in (ids, ends)),
+                        batch.column("doc_id").slice(row, len(offsets) - 1),
+                        pa.ListArray.from_arrays(limits, ids),
+                        pa.ListArray.from_arrays(limits, places.astype(np.int32)),
                     ],
                     names=["doc_id", "ids", "offsets"],
                 )
@@ -134,11 +185,20 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for batch in batches:
-            decoded = [b"".join(map(token, ids or ())) for ids in batch.column("ids").to_pylist()]
-            columns = [*batch.columns, pa.array(decoded, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "decoded"])
+        vocabulary = sorted((rank, token) for token, rank in shared.value.items())
+        lengths = np.zeros(vocabulary[-1][0] + 1, np.int64)
+        lengths[[rank for rank, _ in vocabulary]] = [len(token) for _, token in vocabulary]
+        starts, letters = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(t for _, t in vocabulary), np.uint8)
+        for whole in batches:
+            for start in range(0, len(whole), 1000):
+                batch = whole.slice(start, 1000)
+                lists = batch.column("ids")
+                ids = np.asarray(lists.flatten())
+                limits = np.append(0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(lists), 0))))
+                ends = np.append(0, np.cumsum(lengths[ids]))[limits].astype(np.int32)
+                decoded = letters[spread(starts[ids], lengths[ids])]
+                column = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(decoded)])
+                yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, tokens.drop("decoded").schema.add("decoded", "binary"))
 

@@ -139,14 +139,16 @@ def _joined(spans: Column) -> Column:
     )
 
 
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts of the basic kinds and the places of all."""
     found = find_secrets(spark.read.parquet(table_path(folder, "documents")))
-    base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in BASE_RULES]))
-    count = {r.kind: F.size(F.filter("spans", lambda s, k=r.kind: s["kind"] == k)).cast("long") for r in BASE_RULES}
     return found.select(
         "doc_id",
-        *(n.alias(f"n_{kind}") for kind, n in count.items()),
-        F.sha2(_joined(base), 256).alias("base_sha256"),
+        *(F.size(_of_kinds(r.kind)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES),
+        F.sha2(_joined(_of_kinds(*(r.kind for r in BASE_RULES))), 256).alias("base_sha256"),
         _joined(F.col("spans")).alias("spans"),
     )
