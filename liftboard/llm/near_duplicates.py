@@ -34,11 +34,8 @@ FREQUENT_WORDS = 1 << 18
 ORDERS = 3
 LEADER_ROUNDS = 4
 
-SETS = "doc_id long, text_key long, set_key long, n int, first array<long>, others array<array<int>>"
-_SETS = [
-    ("doc_id", pa.int64()), ("text_key", pa.int64()), ("set_key", pa.int64()), ("n", pa.int32()),
-    ("first", pa.list_(pa.int64())), ("others", pa.list_(pa.list_(pa.int32()))),
-]
+SETS = "doc_id long, text_key long, set_key long, n int, prefix array<long>"
+TEXTS = "set_key long, n int, others array<array<int>>, text string"
 
 
 def text_shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -61,46 +58,30 @@ def frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], np.ceil(np.log2(n[order] + 1)).astype(np.uint64)
 
 
-def prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The set of each text in short: its hash, its size and its prefix under every order.
-
-    A null or empty text, or one without words, has set_key null and size 0.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(frequent_words(documents))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, levels = shared.value
-        for batch in batches:
-            words, before = word_hashes(batch.column("text"), NOT_SPACE)
-            level = np.zeros(len(words), np.uint64)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-                level = np.where(frequent[at] == words, levels[at], np.uint64(0))
-            keys, sizes, first, others = [], [], [], []
-            for a, b in zip(before, before[1:]):
-                own, width = words[a:b], min(size, b - a)
-                if not width:
-                    keys.append(None), sizes.append(0), first.append(None), others.append(None)
-                    continue
-                shingles, at = np.unique(shingle_hashes(own, width), return_index=True)
-                rarest = np.lib.stride_tricks.sliding_window_view(level[a:b], width).min(axis=1)[at]
-                length = len(shingles) - -(-percent * len(shingles) // 100) + 1
-                ranked = [
-                    np.partition(rarest << np.uint64(56) | mix(shingles + np.uint64(k)) >> np.uint64(8), length - 1)[:length]
-                    for k in range(ORDERS)
-                ]
-                keys.append(int(mix(shingles).sum().view(np.int64)))
-                sizes.append(len(shingles))
-                first.append(ranked[0].view(np.int64))
-                others.append([x.astype(np.uint32).view(np.int32) for x in ranked[1:]])
-            columns = [batch.column("doc_id"), batch.column("text_key"), keys, sizes, first, others]
-            yield pa.RecordBatch.from_arrays(
-                [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, (_, kind) in zip(columns, _SETS)],
-                names=[name for name, _ in _SETS],
-            )
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInArrow(run, SETS)
+class _Prefixes:
+    """Prefixes of texts' sets under given orders."""
+
+    def __init__(self, frequent: tuple[np.ndarray, np.ndarray], size: int, percent: int, orders: range):
+        self.frequent, self.levels = frequent
+        self.size, self.percent, self.orders = size, percent, orders
+
+    def __call__(self, column: pa.Array) -> Iterator[tuple[int | None, int, list[np.ndarray] | None]]:
+        """For each text the hash of its set, its size, and its prefixes; without words, None, 0 and None."""
+        words, before = word_hashes(column, NOT_SPACE)
+        level = np.zeros(len(words), np.uint64)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+            level = np.where(self.frequent[at] == words, self.levels[at], np.uint64(0))
+        for a, b in zip(before, before[1:]):
+            width = min(self.size, b - a)
+            if not width:
+                yield None, 0, None
+                continue
+            shingles, at = np.unique(shingle_hashes(words[a:b], width), return_index=True)
+            rarest = np.lib.stride_tricks.sliding_window_view(level[a:b], width).min(axis=1)[at] << np.uint64(56)
+            length = len(shingles) - -(-self.percent * len(shingles) // 100) + 1
+            ranks = (rarest | mix(shingles + np.uint64(k)) >> np.uint64(8) for k in self.orders)
+            yield int(mix(shingles).sum().view(np.int64)), len(shingles), [np.partition(r, length - 1)[:length] for r in ranks]
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -151,49 +132,77 @@ class _Join:
     def __init__(self, documents: DataFrame, size: int, percent: int):
         self.spark, self.size, self.percent = documents.sparkSession, size, percent
         self.folder = run_dir(self.spark, "near_duplicates")
-        self.texts = documents.select(F.xxhash64("text").alias("text_key"), "text")
-        self.sets = self.stored(prefixes(documents, size, percent), "sets")
+        self.documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+        self.frequent = self.spark.sparkContext.broadcast(frequent_words(documents))
+        self.sets = self.stored(self.documents.mapInArrow(self._first_prefixes(), SETS), "sets")
 
     def stored(self, rows: DataFrame, name: str) -> DataFrame:
         path = os.path.join(self.folder, name)
         rows.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def _first_prefixes(self):
+        frequent, size, percent = self.frequent, self.size, self.percent
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prefixes = _Prefixes(frequent.value, size, percent, range(1))
+            for batch in batches:
+                rows = list(prefixes(batch.column("text")))
+                keys, n = pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32())
+                first = pa.array([r[2] and r[2][0].view(np.int64) for r in rows], pa.list_(pa.int64()))
+                columns = [batch.column("doc_id"), batch.column("text_key"), keys, n, first]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "set_key", "n", "prefix"])
+
+        return run
+
+    def _other_prefixes(self):
+        frequent, size, percent = self.frequent, self.size, self.percent
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prefixes = _Prefixes(frequent.value, size, percent, range(1, ORDERS))
+            for batch in batches:
+                rows = list(prefixes(batch.column("text")))
+                # The last 32 bits will do: a chance match only lets one more pair be compared.
+                others = [[x.astype(np.uint32).view(np.int32) for x in r[2]] for r in rows]
+                columns = [batch.column("set_key"), pa.array([r[1] for r in rows], pa.int32())]
+                columns += [pa.array(others, pa.list_(pa.list_(pa.int32()))), batch.column("text")]
+                yield pa.RecordBatch.from_arrays(columns, names=["set_key", "n", "others", "text"])
+
+        return run
+
+    def fetch_texts(self, members: DataFrame) -> DataFrame:
+        """One text of each set among ``members``, with its prefixes under the other orders."""
+        wanted = self.sets.select("set_key", "text_key").join(members.select("set_key").distinct(), "set_key", "left_semi")
+        wanted = wanted.groupBy("set_key").agg(F.min("text_key").alias("text_key"))
+        texts = self.documents.select("text_key", "text").join(wanted, "text_key").groupBy("set_key").agg(F.min("text").alias("text"))
+        return self.stored(texts.mapInArrow(self._other_prefixes(), TEXTS), "texts")
+
     def links(self, pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the distinct ``pairs`` (a, b) of sets that are similar."""
-        pairs = self.stored(pairs.select("a", "b").distinct(), f"{name}-pairs")
-        either = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        sets = (
-            self.sets.join(either, "set_key", "left_semi")
-            .groupBy("set_key")
-            .agg(F.min(F.struct("text_key", "n", "others")).alias("set"))
-            .select("set_key", "set.*")
-        )
-        sets = self.stored(sets, f"{name}-sets")
-        a = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("others").alias("others_a"))
-        b = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("others").alias("others_b"))
-        passed = pairs.join(a, "a").join(b, "b").where(
-            f"100 * least(n_a, n_b) >= {self.percent} * greatest(n_a, n_b)"
+        """Those of the ``pairs`` (a, b) of sets that are similar."""
+        a, b = (self.texts.select(*(F.col(c).alias(f"{c}_{x}") for c in self.texts.columns)) for x in "ab")
+        passed = (
+            pairs.select("a", "b").distinct()
+            .join(a.drop("text_a"), F.col("a") == F.col("set_key_a"))
+            .join(b.drop("text_b"), F.col("b") == F.col("set_key_b"))
+            .where(f"100 * least(n_a, n_b) >= {self.percent} * greatest(n_a, n_b)")
         )
         for k in range(ORDERS - 1):
             passed = passed.where(F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]))
-        passed = self.stored(passed.select("a", "b"), f"{name}-passed")
-        wanted = passed.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        wanted = sets.select("set_key", "text_key").join(wanted, "set_key", "left_semi")
-        texts = self.texts.join(wanted, "text_key").groupBy("set_key").agg(F.min("text").alias("text"))
-        texts = self.stored(texts, f"{name}-texts")
         found = (
-            passed.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b")
+            passed.select("a", "b")
+            .join(a.select("set_key_a", "text_a"), F.col("a") == F.col("set_key_a"))
+            .join(b.select("set_key_b", "text_b"), F.col("b") == F.col("set_key_b"))
+            .select("a", "b", "text_a", "text_b")
             .mapInArrow(_compare(self.size, self.percent), "a long, b long")
         )
         return self.stored(found, f"{name}-links")
 
     def components(self) -> DataFrame:
         """set_key and component of all sets with a link to another."""
-        rows = self.sets.select("set_key", F.explode("first").alias("shingle"))
+        rows = self.sets.select("set_key", F.explode("prefix").alias("shingle"))
         groups = rows.groupBy("shingle").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("last"))
         members = self.stored(rows.join(groups.where("leader != last"), "shingle").select("shingle", "leader", "set_key").distinct(), "members")
+        self.texts = self.fetch_texts(members)
         links = self.links(members.where("set_key != leader").select(F.col("leader").alias("a"), F.col("set_key").alias("b")), "leaders")
         for turn in range(1, LEADER_ROUNDS + 1):
             found = components(links, os.path.join(self.folder, f"components-{turn}"))
