@@ -1,10 +1,12 @@
 """All near-duplicate texts, by an exact Jaccard join on word shingles.
 
 If two sets overlap enough, then under any fixed order of all shingles they
-share one of the first few of their own: those sets' prefixes. Several orders
-give several such tests, and only pairs that pass all of them are compared. Every
-order puts shingles with a rare word first, which keeps the groups of texts that
-share a prefix shingle small; ties are ordered by a hash, one for each order.
+share one of the first few of their own: those sets' prefixes. With prefixes m
+shingles longer, they share m more. Several orders give several such tests, and
+only pairs that pass all of them are compared. The first order puts shingles with
+a rare word first, which keeps the groups of texts that share a prefix shingle
+small. The others go by a hash, and their longer prefixes tell texts that share
+a passage from texts that are alike.
 
 Pairs are not listed within groups of copies. Equal sets are one class from the
 start. In each group that shares a prefix shingle, the classes are first compared
@@ -33,6 +35,7 @@ from liftboard.session import run_dir, table_path
 FREQUENT_WORDS = 1 << 18
 ORDERS = 3
 LEADER_ROUNDS = 4
+MORE_SHARED = 8
 
 SETS = "doc_id long, text_key long, set_key long, n int, prefix array<long>"
 TEXTS = "set_key long, n int, others array<array<int>>, text string"
@@ -59,7 +62,7 @@ def frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Prefixes:
-    """Prefixes of texts' sets under given orders."""
+    """Prefixes of texts' sets under given orders; all but order 0 have ``1 / MORE_SHARED`` of the set more."""
 
     def __init__(self, frequent: tuple[np.ndarray, np.ndarray], size: int, percent: int, orders: range):
         self.frequent, self.levels = frequent
@@ -79,9 +82,12 @@ class _Prefixes:
                 continue
             shingles, at = np.unique(shingle_hashes(words[a:b], width), return_index=True)
             rarest = np.lib.stride_tricks.sliding_window_view(level[a:b], width).min(axis=1)[at] << np.uint64(56)
-            length = len(shingles) - -(-self.percent * len(shingles) // 100) + 1
-            ranks = (rarest | mix(shingles + np.uint64(k)) >> np.uint64(8) for k in self.orders)
-            yield int(mix(shingles).sum().view(np.int64)), len(shingles), [np.partition(r, length - 1)[:length] for r in ranks]
+            n, prefixes = len(shingles), []
+            for k in self.orders:
+                rank = mix(shingles + np.uint64(k)) >> np.uint64(8)
+                length = min(n, n - -(-self.percent * n // 100) + 1 + (n // MORE_SHARED if k else 0))
+                prefixes.append(np.partition(rank if k else rarest | rank, length - 1)[:length])
+            yield int(mix(shingles).sum().view(np.int64)), n, prefixes
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -162,7 +168,6 @@ class _Join:
             prefixes = _Prefixes(frequent.value, size, percent, range(1, ORDERS))
             for batch in batches:
                 rows = list(prefixes(batch.column("text")))
-                # The last 32 bits will do: a chance match only lets one more pair be compared.
                 others = [[x.astype(np.uint32).view(np.int32) for x in r[2]] for r in rows]
                 columns = [batch.column("set_key"), pa.array([r[1] for r in rows], pa.int32())]
                 columns += [pa.array(others, pa.list_(pa.list_(pa.int32()))), batch.column("text")]
@@ -187,7 +192,9 @@ class _Join:
             .where(f"100 * least(n_a, n_b) >= {self.percent} * greatest(n_a, n_b)")
         )
         for k in range(ORDERS - 1):
-            passed = passed.where(F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]))
+            shared = F.size(F.array_intersect(F.col("others_a")[k], F.col("others_b")[k]))
+            # Shingles that agree in their last 32 bits by chance count once, hence two to spare.
+            passed = passed.where((shared >= 1) & (shared >= F.least("n_a", "n_b") / MORE_SHARED - 2))
         found = (
             passed.select("a", "b")
             .join(a.select("set_key_a", "text_a"), F.col("a") == F.col("set_key_a"))

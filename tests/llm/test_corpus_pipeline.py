@@ -35,7 +35,8 @@ def folder(spark, tmp_path_factory):
 
 def test_stages_take_effect_and_keep_clean_documents(spark, folder, tmp_path):
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), {*range(1, 40), 100, 101, 102, 103}
-    gone = [set(), {100}, {101}, set()]
+    # The missing text, 103, looks no better than the average of these labels.
+    gone = [{103}, {100}, {101}, set()]
     for number, ((_, stage), lost) in enumerate(zip(P.STAGES, gone)):
         out = stage(spark, docs, folder)
         assert out.columns == docs.columns
