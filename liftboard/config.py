@@ -61,12 +61,6 @@ class AnalysisConfig:
         )
 
 
-DEFAULT = AnalysisConfig()
-
-# The thresholds of the method's previous version: longer stints, fewer starts,
-# no receiver minimum.
-PREVIOUS = AnalysisConfig(min_games=8, min_starts=32, min_receivers=0)
-
 # Yards weights of the blend-sensitivity sweep, the even blend included.
 SWEEP_WEIGHTS = (0.25, 0.4, 0.5, 0.6, 0.75)
 

@@ -13,7 +13,6 @@ from liftboard.functions.columns import (
 )
 from liftboard.functions.text import (
     REPORT_FORMAT,
-    REPORT_HEADER,
     normalize_name,
     normalize_name_text,
     report_line,
@@ -21,7 +20,6 @@ from liftboard.functions.text import (
 
 __all__ = [
     "REPORT_FORMAT",
-    "REPORT_HEADER",
     "SCORE_DECIMALS",
     "SHARE_SCALE",
     "arg_min",

@@ -32,8 +32,8 @@ def zero_if_null(c: Column | str) -> Column:
 
 def fixed_point_sum(c: Column | str) -> Column:
     """Order-independent sum of non-negative doubles, exact to 1e-12 per term."""
-    scaled = F.round(col(c) * F.lit(SHARE_SCALE)).cast("long")
-    return F.sum(scaled) / F.lit(SHARE_SCALE)
+    scaled = F.round(col(c) * F.lit(SHARE_SCALE)).cast("decimal(20,0)")
+    return F.sum(scaled).cast("double") / F.lit(SHARE_SCALE)
 
 
 def blend(yards: Column | str, tds: Column | str, yards_weight: float) -> Column:

@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from liftboard.functions import report_line, score_order
 
 
-def sort_leaderboard(board: DataFrame, score: str = "net_blended") -> DataFrame:
-    """Score order: score at 9 decimals descending, then qb_id, then qb_name."""
-    return board.orderBy(*score_order(score))
-
-
 def rank_leaderboard(
     board: DataFrame, score: str = "net_blended", partition_by: tuple[str, ...] = ()
 ) -> DataFrame:

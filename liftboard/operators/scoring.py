@@ -56,11 +56,6 @@ def build_pairs(cohort: DataFrame) -> DataFrame:
     return expected_shares(cohort.groupBy(*S.PAIR_KEYS).agg(*aggs)).select(*S.PAIR_COLUMNS)
 
 
-def attach_receiver_exposure(pairs: DataFrame, exposure: DataFrame) -> DataFrame:
-    """Add num_total_qbs and total_qualifying_seasons from a per-receiver table."""
-    return pairs.join(exposure, "player_id", "left")
-
-
 def expected_shares(pairs: DataFrame) -> DataFrame:
     """Equal share 1/N of a receiver's passers, and stint share of its stints."""
     return pairs.withColumns(

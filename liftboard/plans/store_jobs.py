@@ -38,11 +38,12 @@ def write_season_store(feed: DataFrame, path: str) -> None:
     """Write the typed feed into ``path``, one partition per season.
 
     Dynamic partition overwrite replaces only the seasons present in
-    ``feed``; other seasons already in the store stay as they are.
+    ``feed``; other seasons already in the store stay as they are. Rows are
+    dealt out by season, and large seasons are split over several tasks.
     """
     (
         typed_feed(feed)
-        .repartition("season")
+        .hint("rebalance", "season")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("season")
@@ -87,7 +88,7 @@ def full_analysis_run(
     output folder is replaced whole. Returns the data rows written per output.
     """
     cfg = cfg or AnalysisConfig()
-    base = out or run_dir(spark, "full_analysis_run")
+    base = out or _stable_dir(spark, "full_analysis_run", table_path(folder, "player_weeks"))
     work = os.path.join(run_dir(spark, "full_analysis_run_work"), "weekly")
     weekly = scan_weekly(spark, table_path(folder, "player_weeks"), cfg.seasons)
     needed = select_weeks(weekly, cfg).where(

@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir``). When it is unset, as in a
-    bare local session, a fresh local folder is set as the checkpoint folder.
+    Read from the session (``spark.checkpoint.dir``). When it is unset, a local
+    session gets a fresh local folder; on a cluster that is an error, because
+    executors would write to their own disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="liftboard-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -18,7 +18,7 @@ def test_primary_passer_tie_goes_to_lowest_id_and_skips_null_ids(spark):
         (2010, 1, "AAA", "00-1", "First", 30),      # tie on attempts: lowest id wins
         (2010, 1, "AAA", "00-3", "Third", 12),
         (2010, 2, "AAA", None, "Nobody", 40),       # most attempts but no id
-        (2010, 2, "AAA", "00-4", None, 25),         # winner by id, name taken from no row of its own
+        (2010, 2, "AAA", "00-4", None, 25),         # winner by id; its name comes from the row without one
         (2010, 2, "BBB", "00-5", "Fifth", 0),
         (None, 3, "AAA", "00-6", "Sixth", 10),      # no season: not a team-week
     ]
@@ -27,7 +27,7 @@ def test_primary_passer_tie_goes_to_lowest_id_and_skips_null_ids(spark):
         for r in A.primary_qb(spark.createDataFrame(rows, PASSER_COLS)).collect()
     }
     assert got[(2010, 1, "AAA")] == ("00-1", "First")
-    assert got[(2010, 2, "AAA")][0] == "00-4"
+    assert got[(2010, 2, "AAA")] == ("00-4", "Nobody")
     assert got[(2010, 2, "BBB")] == ("00-5", "Fifth")
     assert len(got) == 3
 
@@ -71,4 +71,7 @@ def test_excerpt_lists_each_passer_once_when_ends_overlap(spark):
 def test_report_has_one_line_per_passer(spark):
     ranked = R.rank_leaderboard(_board(spark, [0.3, -0.2]))
     lines = R.format_report(ranked.withColumn("career_starts", F.lit(60).cast("long")))
-    assert lines.count() == 2
+    assert [r[0] for r in lines.select(lines.columns[-1]).orderBy(lines.columns[-1]).collect()] == [
+        "1     P0                         +0.30   0.30   0.00     10      60",
+        "2     P1                         -0.20  -0.20   0.00     10      60",
+    ]
