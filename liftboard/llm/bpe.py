@@ -200,7 +200,8 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
                 column = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(decoded)])
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "decoded"])
 
-    return tokens.mapInArrow(run, tokens.drop("decoded").schema.add("decoded", "binary"))
+    # A column of that name is replaced.
+    return tokens.drop("decoded").mapInArrow(run, tokens.drop("decoded").schema.add("decoded", "binary"))
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

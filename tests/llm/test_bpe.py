@@ -43,7 +43,7 @@ def test_starts_match_the_expression(texts):
 def test_ids_offsets_and_round_trip(spark):
     rows = [*enumerate(TEXTS), (None, "no id"), (0, TEXTS[0])]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int")
-    back = bpe.decode(bpe.encode(docs, FILE), FILE).collect()
+    back = bpe.decode(bpe.decode(bpe.encode(docs, FILE), FILE), FILE).collect()
     assert len(back) == len(rows)
     for row, (doc_id, text) in zip(back, rows):
         data = (text or "").encode()
