@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+from compare import data_dir
 from liftboard.plans.store_jobs import full_analysis_run
 from liftboard.sources import read_csv, write_csv, write_ordered_csv
 
@@ -28,3 +29,9 @@ def test_files_have_a_header_and_follow_the_order(spark, tmp_path):
         assert head == "k,name"
         rows += [int(x.split(",")[0]) for x in lines]
     assert rows == list(range(500))
+
+
+def test_a_second_full_run_replaces_the_first(spark):
+    folder = data_dir("sf0.001")
+    first, second = ({r.output: r.row_count for r in full_analysis_run(spark, folder).collect()} for _ in range(2))
+    assert first == second and set(first) == {"leaderboard", "pairs", "baseline"} and first["baseline"] == 19
