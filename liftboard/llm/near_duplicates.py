@@ -10,9 +10,10 @@ a passage from texts that are alike.
 
 Pairs are not listed within groups of copies. Equal sets are one class from the
 start. In each group that shares a prefix shingle, the classes are first compared
-with one leader; classes that are linked by then need no further comparison, and
-only pairs of classes from different components are left to compare. The components
-are therefore exactly those of all links.
+with one leader; classes that are linked by then need no further comparison. Of the
+rest, small groups compare all pairs from different components at once, and large
+ones first try other leaders. No pair is compared twice. The components are
+therefore exactly those of all links.
 
 Words are parted by ASCII white space, with A-Z lower-cased. Sets and shingles
 are told apart by 64-bit hashes.
@@ -35,6 +36,7 @@ from liftboard.session import run_dir, table_path
 FREQUENT_WORDS = 1 << 18
 ORDERS = 3
 LEADER_ROUNDS = 4
+SMALL_GROUP = 16
 MORE_SHARED = 8
 
 SETS = "doc_id long, text_key long, set_key long, n int, prefix array<long>"
@@ -141,10 +143,11 @@ class _Join:
         self.documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
         self.frequent = self.spark.sparkContext.broadcast(frequent_words(documents))
         self.sets = self.stored(self.documents.mapInArrow(self._first_prefixes(), SETS), "sets")
+        self.compared: list[DataFrame] = []
 
     def stored(self, rows: DataFrame, name: str) -> DataFrame:
         path = os.path.join(self.folder, name)
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def _first_prefixes(self):
@@ -177,32 +180,39 @@ class _Join:
 
     def fetch_texts(self, members: DataFrame) -> DataFrame:
         """One text of each set among ``members``, with its prefixes under the other orders."""
-        wanted = self.sets.select("set_key", "text_key").join(members.select("set_key").distinct(), "set_key", "left_semi")
-        wanted = wanted.groupBy("set_key").agg(F.min("text_key").alias("text_key"))
-        texts = self.documents.select("text_key", "text").join(wanted, "text_key").groupBy("set_key").agg(F.min("text").alias("text"))
+        rows = self.sets.select("set_key", "text_key", "doc_id").join(members.select("set_key").distinct(), "set_key", "left_semi")
+        copies = rows.groupBy("set_key", "text_key", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
+        one = copies.groupBy("set_key").agg(F.min(F.struct("copies", "text_key", "doc_id")).alias("one"))
+        # Spark knows the size of a stored table, and moves the texts only if this one is too large to send around.
+        wanted = self.stored(one.select("set_key", "one.copies", F.col("one.text_key").alias("key"), F.col("one.doc_id").alias("id")), "wanted")
+        same = (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
+        single, repeated = (self.documents.join(wanted.where(w), same).select("set_key", "text") for w in ("copies = 1", "copies > 1"))
+        texts = single.unionAll(repeated.groupBy("set_key").agg(F.min("text").alias("text")))
         return self.stored(texts.mapInArrow(self._other_prefixes(), TEXTS), "texts")
 
-    def links(self, pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the ``pairs`` (a, b) of sets that are similar."""
-        a, b = (self.texts.select(*(F.col(c).alias(f"{c}_{x}") for c in self.texts.columns)) for x in "ab")
-        passed = (
-            pairs.select("a", "b").distinct()
-            .join(a.drop("text_a"), F.col("a") == F.col("set_key_a"))
-            .join(b.drop("text_b"), F.col("b") == F.col("set_key_b"))
-            .where(f"100 * least(n_a, n_b) >= {self.percent} * greatest(n_a, n_b)")
+    def with_sides(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        """Distinct ``pairs`` (a, b) with ``columns`` of both sets' texts, named for their side."""
+        a, b = (
+            pairs.join(self.texts.select(F.col("set_key").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)), x) for x in "ab"
         )
+        return a.join(b, ["a", "b"])
+
+    def links(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Those of the ``pairs`` (a, b; a < b) of sets that are similar and were not compared before."""
+        drawn = self.stored(pairs.select("a", "b").distinct(), f"{name}-drawn")
+        new = self.with_sides(drawn, "n").where(f"100 * least(n_a, n_b) >= {self.percent} * greatest(n_a, n_b)")
+        for earlier in self.compared:
+            new = new.join(earlier, ["a", "b"], "left_anti")
+        new = self.stored(new.select("a", "b"), f"{name}-pairs")
+        self.compared.append(new)
+        passed = self.with_sides(new, "n", "others")
         for k in range(ORDERS - 1):
             shared = F.size(F.array_intersect(F.col("others_a")[k], F.col("others_b")[k]))
             # Shingles that agree in their last 32 bits by chance count once, hence two to spare.
             passed = passed.where((shared >= 1) & (shared >= F.least("n_a", "n_b") / MORE_SHARED - 2))
-        found = (
-            passed.select("a", "b")
-            .join(a.select("set_key_a", "text_a"), F.col("a") == F.col("set_key_a"))
-            .join(b.select("set_key_b", "text_b"), F.col("b") == F.col("set_key_b"))
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_compare(self.size, self.percent), "a long, b long")
-        )
-        return self.stored(found, f"{name}-links")
+        passed = self.stored(passed.select("a", "b"), f"{name}-passed")
+        found = self.with_sides(passed, "text").select("a", "b", "text_a", "text_b")
+        return self.stored(found.mapInArrow(_compare(self.size, self.percent), "a long, b long"), f"{name}-links")
 
     def components(self) -> DataFrame:
         """set_key and component of all sets with a link to another."""
@@ -215,21 +225,20 @@ class _Join:
             found = components(links, os.path.join(self.folder, f"components-{turn}"))
             labelled = members.select("shingle", "set_key").join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
             labelled = labelled.withColumn("component", F.coalesce("component", "set_key"))
-            # Another member leads each group that still has several components, and in the end every pair counts.
+            # Another member leads each large group that still has several components, and in the end every pair counts.
             draw = F.struct(F.xxhash64("set_key", "shingle", F.lit(turn)), "set_key", "component")
             groups = labelled.groupBy("shingle").agg(
-                F.min("component").alias("low"), F.max("component").alias("high"), F.min(draw).alias("lead")
-            )
-            members = self.stored(
-                labelled.join(groups.where("low != high"), "shingle").select("shingle", "set_key", "component", "lead"), f"members-{turn}"
-            )
+                F.min("component").alias("low"), F.max("component").alias("high"), F.min(draw).alias("lead"), F.count("set_key").alias("members")
+            ).where("low != high")
+            whole = (F.col("members") <= SMALL_GROUP) | F.lit(turn == LEADER_ROUNDS)
+            rows = labelled.join(groups, "shingle").select("shingle", "set_key", "component", "lead", whole.alias("whole"))
+            members = self.stored(rows, f"members-{turn}")
             if members.isEmpty():
                 return found
-            other = members.select("shingle", F.col("set_key").alias("other"), F.col("component").alias("other_component"))
-            pairs = (
-                members.join(other, "shingle").where("component < other_component")
-                if turn == LEADER_ROUNDS
-                else members.withColumn("other", F.col("lead.set_key")).where("component != lead.component")
+            small, members = members.where("whole"), members.where("not whole")
+            other = small.select("shingle", F.col("set_key").alias("other"), F.col("component").alias("other_component"))
+            pairs = small.join(other, "shingle").where("component < other_component").select("set_key", "other").unionAll(
+                members.where("component != lead.component").select("set_key", "lead.set_key")
             )
             more = self.links(pairs.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")), f"turn-{turn}")
             links = links.unionAll(more)
