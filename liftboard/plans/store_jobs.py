@@ -6,7 +6,6 @@ rerun (also one after a stop part way) leaves exactly one run's rows behind.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from liftboard import schema as S
 from liftboard.config import AnalysisConfig
 from liftboard.functions import score_order
 from liftboard.plans.analysis import analyze, select_weeks
-from liftboard.session import run_dir, shared_dir, table_path
+from liftboard.session import lasting_dir, run_dir, table_path
 from liftboard.sources import (
     nan_to_null,
     read_csv,
@@ -56,11 +55,6 @@ def read_season_store(spark: SparkSession, path: str) -> DataFrame:
     return read_player_weeks(spark, path).select(*S.PLAYER_WEEKS_COLUMNS)
 
 
-def _stable_dir(spark: SparkSession, job: str, source: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "liftboard", job, digest)
-
-
 def season_partitioned_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the typed feed partitioned by season; return rows written per season.
 
@@ -68,7 +62,7 @@ def season_partitioned_store(spark: SparkSession, folder: str, out: str | None =
     the shared folder, so reruns replace the same partitions.
     """
     source = table_path(folder, "player_weeks")
-    path = out or _stable_dir(spark, "season_partitioned_store", source)
+    path = out or lasting_dir(spark, "season_partitioned_store", source)
     write_season_store(read_player_weeks(spark, source), path)
     return (
         read_season_store(spark, path)
@@ -88,7 +82,7 @@ def full_analysis_run(
     output folder is replaced whole. Returns the data rows written per output.
     """
     cfg = cfg or AnalysisConfig()
-    base = out or _stable_dir(spark, "full_analysis_run", table_path(folder, "player_weeks"))
+    base = out or lasting_dir(spark, "full_analysis_run", table_path(folder, "player_weeks"))
     work = os.path.join(run_dir(spark, "full_analysis_run_work"), "weekly")
     weekly = scan_weekly(spark, table_path(folder, "player_weeks"), cfg.seasons)
     needed = select_weeks(weekly, cfg).where(

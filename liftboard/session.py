@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -34,6 +35,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "liftboard", job, uuid.uuid4().hex)
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of all runs of ``job`` on ``source``, so that a later run, also of a new session, finds the last one's output.
+
+    Spark gives each session its own folder below ``spark.checkpoint.dir``; this one lies beside them.
+    """
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return os.path.join(base, "liftboard", job, digest)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")

@@ -19,7 +19,7 @@ from liftboard import schema as S
 from liftboard.config import AnalysisConfig
 from liftboard.functions import ratio
 from liftboard.plans.analysis import receiver_rows
-from liftboard.session import run_dir
+from liftboard.session import lasting_dir
 from liftboard.sources import typed_weekly
 from liftboard.streaming.feed import feed_stream, run
 
@@ -72,7 +72,7 @@ def start_baseline(
 
 def stream_season_baseline(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the baseline stream over the folder's feed files; return the output table."""
-    base = out or run_dir(spark, "stream_season_baseline")
+    base = out or lasting_dir(spark, "stream_season_baseline", folder)
     table = os.path.join(base, "table")
     start_baseline(
         spark, os.path.join(folder, "player_weeks*.parquet"), table, os.path.join(base, "checkpoint")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftboard import schema as S
 from liftboard.config import AnalysisConfig
 from liftboard.plans.analysis import analyze
-from liftboard.session import run_dir
+from liftboard.session import lasting_dir
 from liftboard.sources import typed_weekly
 from liftboard.streaming.feed import feed_stream, run
 
@@ -57,7 +57,7 @@ def start_leaderboard(
 
 def stream_leaderboard_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the refresh stream over the folder's feed files; return the published board."""
-    base = out or run_dir(spark, "stream_leaderboard_refresh")
+    base = out or lasting_dir(spark, "stream_leaderboard_refresh", folder)
     published = os.path.join(base, "leaderboard")
     start_leaderboard(
         spark,

@@ -1,50 +1,63 @@
 """Keep the current player-week table up to date as loads stream in.
 
-The maintained table is partitioned by season and week. Each micro-batch
-rewrites only the (season, week) partitions it touches: their stored rows and
-the batch's rows are reduced with ``latest_player_weeks`` and written back with
-dynamic partition overwrite. That reduction is idempotent and order-free, so
-late rows land in old weeks correctly, and a batch replayed after a failure
-changes nothing a first run did not.
+Each micro-batch merges its rows with the stored ones of the same seasons and
+weeks, and writes those weeks anew as a version of their own. A small table of
+commits says which version of each week counts. A batch's entry there is written
+last and as one file, so a stop at any moment leaves the previous versions in
+force, and the batch is merged again on restart. Old versions stay on disk.
+
+The merge is idempotent and order-free: late rows land in old weeks correctly.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from liftboard import schema as S
 from liftboard.operators.feed import latest_player_weeks
-from liftboard.session import run_dir
+from liftboard.session import lasting_dir
 from liftboard.streaming.feed import exists, feed_stream, run
 
 PARTITIONS = ["season", "week"]
+VERSION = "table_version"
+COMMITS = f"season int, week int, batch long, {VERSION} string"
+
+
+def _same(a: DataFrame, b: DataFrame, columns: list[str]) -> Column:
+    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in columns])
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(S.PLAYER_WEEKS).parquet(table).select(*S.PLAYER_WEEKS_COLUMNS)
+    """The rows of each week's last committed version."""
+    commits = spark.read.schema(COMMITS).parquet(os.path.join(table, "commits"))
+    current = commits.groupBy(*PARTITIONS).agg(F.max_by(VERSION, "batch").alias(VERSION))
+    schema = StructType([*S.PLAYER_WEEKS.fields, StructField(VERSION, StringType())])
+    rows = spark.read.schema(schema).parquet(os.path.join(table, "rows"))
+    return rows.join(current, _same(rows, current, [VERSION, *PARTITIONS]), "left_semi").select(*S.PLAYER_WEEKS_COLUMNS)
 
 
-def upsert_batch(batch: DataFrame, table: str) -> None:
-    """Merge one batch of loads into the table's touched partitions."""
-    spark = batch.sparkSession
+def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Merge one batch of loads into the weeks that it touches, unless that was done before."""
+    spark, commits, version = batch.sparkSession, os.path.join(table, "commits"), uuid.uuid4().hex
     batch = batch.select(*S.PLAYER_WEEKS_COLUMNS)
     touched = batch.select(*PARTITIONS).distinct()
     rows = batch
-    if exists(spark, table):
-        stored = read_snapshot(spark, table).join(touched, PARTITIONS, "left_semi")
-        rows = stored.unionByName(batch)
-    # checkpoint() materialises the merge in the shared checkpoint folder, so
-    # the overwrite below never reads the partitions it replaces.
-    merged = latest_player_weeks(rows).checkpoint(eager=True)
-    (
-        merged.repartition(*PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(table)
-    )
+    if exists(spark, commits):
+        if not spark.read.schema(COMMITS).parquet(commits).where(F.col("batch") == batch_id).isEmpty():
+            return
+        stored = read_snapshot(spark, table)
+        rows = stored.join(touched, _same(stored, touched, PARTITIONS), "left_semi").unionByName(batch)
+    merged = latest_player_weeks(rows).hint("rebalance", *PARTITIONS)
+    merged.write.partitionBy(*PARTITIONS).parquet(os.path.join(table, "rows", f"{VERSION}={version}"))
+    entry = touched.select(*PARTITIONS, F.lit(batch_id).cast("long").alias("batch"), F.lit(version).alias(VERSION))
+    # One row for each season and week, in one file: all of it is there or none.
+    entry.repartition(1).write.mode("append").parquet(commits)
 
 
 def start_snapshot(
@@ -57,13 +70,13 @@ def start_snapshot(
 ):
     """Stream loads from ``source`` into the maintained ``table``."""
     stream = feed_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: upsert_batch(df, table))
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table))
     return run(writer, checkpoint, once)
 
 
 def stream_player_weeks_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the snapshot stream over the folder's feed files; return the maintained table."""
-    base = out or run_dir(spark, "stream_player_weeks_snapshot")
+    base = out or lasting_dir(spark, "stream_player_weeks_snapshot", folder)
     table = os.path.join(base, "table")
     start_snapshot(
         spark, os.path.join(folder, "player_weeks*.parquet"), table, os.path.join(base, "checkpoint")
