@@ -11,9 +11,11 @@ a passage from texts that are alike.
 Pairs are not listed within groups of copies. Equal sets are one class from the
 start. In each group that shares a prefix shingle, the classes are first compared
 with one leader; classes that are linked by then need no further comparison. Of the
-rest, small groups compare all pairs from different components at once, and large
-ones first try other leaders. No pair is compared twice. The components are
-therefore exactly those of all links.
+rest, small groups list all pairs from different components. Large groups are cut
+into blocks of bounded size, and the classes that their leader did not reach are
+compared with all others, two blocks at a time: one matrix product counts what all
+their pairs share, and only links leave the task. The components are therefore
+exactly those of all links.
 
 Words are parted by ASCII white space, with A-Z lower-cased. Sets and shingles
 are told apart by 64-bit hashes.
@@ -35,8 +37,10 @@ from liftboard.session import run_dir, table_path
 # So many of the most frequent words are known to every task; all others count as rare.
 FREQUENT_WORDS = 1 << 18
 ORDERS = 3
-LEADER_ROUNDS = 4
 SMALL_GROUP = 16
+# Shingles in one block of a large group, and columns of its matrices at a time.
+BLOCK_SHINGLES = 1 << 18
+COLUMNS = 1 << 12
 MORE_SHARED = 8
 
 SETS = "doc_id long, text_key long, set_key long, n int, prefix array<long>"
@@ -134,6 +138,64 @@ def _compare(size: int, percent: int):
     return run
 
 
+def shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many distinct values each array of ``a`` shares with each array of ``b``."""
+    values, rows = [np.concatenate(x) for x in (a, b)], [np.repeat(np.arange(len(x)), list(map(len, x))) for x in (a, b)]
+    common = np.intersect1d(*values)
+    out = np.zeros((len(a), len(b)), np.float32)
+    if not len(common):
+        return out
+    places = []
+    for value, row in zip(values, rows):
+        at = np.minimum(np.searchsorted(common, value), len(common) - 1)
+        found = np.flatnonzero(common[at] == value)
+        found = found[np.argsort(at[found], kind="stable")]
+        places.append((at[found], row[found]))
+    for begin in range(0, len(common), COLUMNS):
+        sides = []
+        for (at, row), side in zip(places, (a, b)):
+            cut = slice(*np.searchsorted(at, [begin, begin + COLUMNS]))
+            has = np.zeros((len(side), min(COLUMNS, len(common) - begin)), np.float32)
+            has[row[cut], at[cut] - begin] = 1
+            sides.append(has)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _compare_blocks(size: int, percent: int):
+    """Ties between the sets of two blocks, or of one, that make the same components as all their links."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        column = {name: block.column(name).to_numpy() for name in ("set_key", "component", "n", "own", "low", "high")}
+        first, second = (np.flatnonzero(column["own"] == column[name][0]) for name in ("low", "high"))
+        n, component = column["n"], column["component"]
+        linked = component[first][:, None] != component[second]
+        if linked.any():
+            least = np.minimum(n[first][:, None], n[second]) / MORE_SHARED - 2
+            for k in range(ORDERS - 1):
+                other = [x[k].values.to_numpy() for x in block.column("others")]
+                linked &= shared_counts([other[r] for r in first], [other[r] for r in second]) >= np.maximum(1, least)
+        if linked.any():
+            words, before = word_hashes(block.column("text").chunk(0), NOT_SPACE)
+            sets = [text_shingles(words[x:y], size) for x, y in zip(before, before[1:])]
+            shared = shared_counts([sets[r] for r in first], [sets[r] for r in second]).astype(np.int64)
+            linked &= 100 * shared >= percent * (n[first][:, None].astype(np.int64) + n[second] - shared)
+        a, b = np.nonzero(linked)
+        a, b, root = first[a], second[b], np.arange(len(n))
+        while True:
+            lower = root.copy()
+            np.minimum.at(lower, a, root[b])
+            np.minimum.at(lower, b, root[a])
+            if (lower == root).all():
+                break
+            root = lower
+        tied = np.flatnonzero(root != np.arange(len(n)))
+        return pa.table({"a": column["set_key"][root[tied]], "b": column["set_key"][tied]})
+
+    return run
+
+
 class _Join:
     """One run of the join; what it has found so far lies in ``folder``."""
 
@@ -221,28 +283,39 @@ class _Join:
         members = self.stored(rows.join(groups.where("leader != last"), "shingle").select("shingle", "leader", "set_key").distinct(), "members")
         self.texts = self.fetch_texts(members)
         links = self.links(members.where("set_key != leader").select(F.col("leader").alias("a"), F.col("set_key").alias("b")), "leaders")
-        for turn in range(1, LEADER_ROUNDS + 1):
-            found = components(links, os.path.join(self.folder, f"components-{turn}"))
-            labelled = members.select("shingle", "set_key").join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
-            labelled = labelled.withColumn("component", F.coalesce("component", "set_key"))
-            # Another member leads each large group that still has several components, and in the end every pair counts.
-            draw = F.struct(F.xxhash64("set_key", "shingle", F.lit(turn)), "set_key", "component")
-            groups = labelled.groupBy("shingle").agg(
-                F.min("component").alias("low"), F.max("component").alias("high"), F.min(draw).alias("lead"), F.count("set_key").alias("members")
-            ).where("low != high")
-            whole = (F.col("members") <= SMALL_GROUP) | F.lit(turn == LEADER_ROUNDS)
-            rows = labelled.join(groups, "shingle").select("shingle", "set_key", "component", "lead", whole.alias("whole"))
-            members = self.stored(rows, f"members-{turn}")
-            if members.isEmpty():
-                return found
-            small, members = members.where("whole"), members.where("not whole")
-            other = small.select("shingle", F.col("set_key").alias("other"), F.col("component").alias("other_component"))
-            pairs = small.join(other, "shingle").where("component < other_component").select("set_key", "other").unionAll(
-                members.where("component != lead.component").select("set_key", "lead.set_key")
-            )
-            more = self.links(pairs.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")), f"turn-{turn}")
-            links = links.unionAll(more)
-        return components(links, os.path.join(self.folder, "components"))
+        found = components(links, os.path.join(self.folder, "components-leaders")).withColumnRenamed("node", "set_key")
+        labelled = members.select("shingle", "set_key").join(found, "set_key", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "set_key"))
+        groups = labelled.groupBy("shingle").agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.min(F.struct("set_key", "component")).alias("leader"),
+            F.count("set_key").alias("members"),
+        ).where("low != high")
+        members = self.stored(labelled.join(groups, "shingle").select("shingle", "set_key", "component", "leader", "members"), "unlinked")
+        small = members.where(F.col("members") <= SMALL_GROUP)
+        other = small.select("shingle", F.col("set_key").alias("b"), F.col("component").alias("other"))
+        pairs = small.withColumnRenamed("set_key", "a").join(other, "shingle").where("component != other and a < b")
+        large = self.block_links(members.where(F.col("members") > SMALL_GROUP))
+        return components(links.unionAll(self.links(pairs, "small")).unionAll(large), os.path.join(self.folder, "components"))
+
+    def block_links(self, members: DataFrame) -> DataFrame:
+        """Ties between different components of large groups.
+
+        Groups with the same leader are compared as one. Blocks of sets outside the
+        leader's component come first; each meets all blocks, and the others only these.
+        """
+        apart = F.col("component") != F.col("leader.component")
+        rows = members.select(F.col("leader.set_key").alias("leader"), "set_key", "component", apart.alias("apart")).distinct()
+        rows = self.stored(rows.join(self.texts.select("set_key", "n"), "set_key"), "large")
+        blocks = lambda which: F.ceil(F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)) / BLOCK_SHINGLES)
+        sizes = rows.groupBy("leader").agg(blocks(F.col("apart")).alias("first"), blocks(~F.col("apart")).alias("rest"))
+        own = F.when(F.col("apart"), F.expr("pmod(xxhash64(set_key, 1), first)")).otherwise(F.expr("first + pmod(xxhash64(set_key, 1), rest)"))
+        rows = rows.drop("n").join(sizes, "leader").withColumn("own", own)
+        rows = rows.join(self.texts, "set_key").withColumn("met", F.explode(F.expr("sequence(0, if(apart, first + rest, first) - 1)")))
+        rows = rows.select("leader", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "own", "set_key", "component", "n", "others", "text")
+        ties = rows.groupBy("leader", "low", "high").applyInArrow(_compare_blocks(self.size, self.percent), "a long, b long")
+        return self.stored(ties, "large-links")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

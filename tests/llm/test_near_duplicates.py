@@ -62,6 +62,21 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, seed, size, percent, frequ
     assert sorted(map(tuple, got), key=str) == plain(rows, size, percent)
 
 
+def test_large_groups_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(N, "SMALL_GROUP", 1)
+    monkeypatch.setattr(N, "BLOCK_SHINGLES", 500)
+    rows = made_up(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = N.near_duplicates(docs, 3, 70).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got), key=str) == plain(rows, 3, 70)
+
+
+def test_shared_counts():
+    rng = random.Random(6)
+    a, b = ([N.np.array(rng.choices(range(9000), k=rng.randrange(9000)), int) for _ in range(4)] for _ in "ab")
+    assert N.shared_counts(a, b).tolist() == [[len(set(x.tolist()) & set(y.tolist())) for y in b] for x in a]
+
+
 def test_whole_documents(spark):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{FOLDER}/documents.parquet").collect()]
     assert sorted(map(tuple, N.document_components(spark, FOLDER).collect()), key=str) == plain(rows, 4, 85)
