@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from liftboard.session import run_dir, table_path
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 1 << 18
+# Memory for the ids of known words in each Python worker, and what an entry takes besides its bytes.
+CACHE_BYTES, ENTRY_BYTES = 1 << 28, 200
 
 BLOCKS = "part int, block int, n_ids long, doc_ids array<long>, lengths array<int>, coded binary"
 
@@ -39,17 +41,26 @@ class _Words(dict):
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.size = 0
 
     def find(self, words: list[bytes]) -> list[bytes]:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
+        if self.size > CACHE_BYTES:
             self.clear()
-            new = words
+            self.size = 0
+        new = [w for w in words if w not in self]
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, found))
+        ids = [np.array(e.ids, np.uint32).tobytes() for e in found]
+        self.update(zip(new, ids))
+        self.size += sum(map(len, new)) + sum(map(len, ids)) + ENTRY_BYTES * len(new)
         return [self[w] for w in words]
 
 
+@lru_cache(maxsize=1)
+def known_words(tokenizer: str) -> _Words:
+    """The words that this process knows; a worker's later tasks start with those of its earlier ones."""
+    return _Words(tokenizer)
+
+
 def encode_texts(data: np.ndarray, offsets: np.ndarray, words: _Words) -> tuple[np.ndarray, np.ndarray]:
     """Ids of UTF-8 texts laid end to end, END_OF_TEXT after each, and the number of ids of each text."""
     raw = data.tobytes()
@@ -74,7 +85,7 @@ def write_tokens(documents: DataFrame, vocabulary: str, path: str) -> None:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, block = _Words(shared.value), TaskContext.get().partitionId(), 0
+        words, part, block = known_words(shared.value), TaskContext.get().partitionId(), 0
         docs, lengths, ids, size = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
