@@ -57,11 +57,16 @@ class WordCounts(dict):
             node[""] = score
 
     def learn(self, words: set[bytes]) -> None:
-        """Count the tokens of ``words``, scoring each common prefix once."""
-        if len(self) + len(words) > CACHED_WORDS:
+        """Count the tokens of those ``words`` that are not known yet, scoring each common prefix once.
+
+        A full cache is emptied before. Afterwards all ``words`` are known, whatever their number.
+        """
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > CACHED_WORDS:
             self.clear()
+            new = words
         path, last = [(0.0, 0, [(0.0, 0, self.tokens)])], ""
-        for word in sorted(WORD_BEGIN + w.decode(errors="replace") for w in words):
+        for word in sorted(WORD_BEGIN + w.decode(errors="replace") for w in new):
             del path[len(commonprefix((last, word))) + 1 :]
             for character in word[len(path) - 1 :]:
                 path.append(self._step(path[-1], character))
@@ -96,11 +101,7 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
             for start in range(0, len(whole), 1000):
                 batch = whole.slice(start, 1000)
                 texts = [t.split() for t in pc.fill_null(batch.column("text"), "").cast(pa.binary()).to_pylist()]
-                new = set().union(*texts).difference(counts)
-                if new:
-                    counts.learn(new)
-                    if len(counts) == len(new):  # the cache was emptied before
-                        counts.learn(set().union(*texts).difference(counts))
+                counts.learn(set().union(*texts))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),

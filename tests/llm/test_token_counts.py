@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -58,6 +59,18 @@ def test_a_small_cache_changes_nothing(spark, monkeypatch):
     assert dict(counts) == {b"them": best("them", SCORES)[1]}
 
 
+def test_more_words_at_once_than_the_cache_holds(spark, monkeypatch):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    runs = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: runs.append(run))
+    monkeypatch.setattr(T, "CACHED_WORDS", 2)
+    T.count_tokens(docs, FILE)
+    texts = ["the theory of them", "of them", "the", "of other theory"]
+    batches = [pa.record_batch({"doc_id": [k], "text": [t]}) for k, t in enumerate(texts)]
+    got = [tuple(r.values()) for b in runs[0](iter(batches)) for r in b.to_pylist()]
+    assert got == [(k, len(t.split()), sum(best(w, SCORES)[1] for w in t.split())) for k, t in enumerate(texts)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert T.count_tokens(docs, FILE).collect() == []
