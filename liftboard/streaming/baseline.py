@@ -19,9 +19,8 @@ from liftboard import schema as S
 from liftboard.config import AnalysisConfig
 from liftboard.functions import ratio
 from liftboard.plans.analysis import receiver_rows
-from liftboard.session import lasting_dir
 from liftboard.sources import typed_weekly
-from liftboard.streaming.feed import feed_stream, run
+from liftboard.streaming.feed import feed_stream, progress_dir, run
 
 
 def running_totals(stream: DataFrame, cfg: AnalysisConfig) -> DataFrame:
@@ -72,9 +71,8 @@ def start_baseline(
 
 def stream_season_baseline(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the baseline stream over the folder's feed files; return the output table."""
-    base = out or lasting_dir(spark, "stream_season_baseline", folder)
+    source = os.path.join(folder, "player_weeks*.parquet")
+    base = progress_dir(spark, "stream_season_baseline", folder, source, out)
     table = os.path.join(base, "table")
-    start_baseline(
-        spark, os.path.join(folder, "player_weeks*.parquet"), table, os.path.join(base, "checkpoint")
-    )
+    start_baseline(spark, source, table, os.path.join(base, "checkpoint"))
     return read_baseline_table(spark, table)

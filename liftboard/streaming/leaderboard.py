@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from liftboard import schema as S
 from liftboard.config import AnalysisConfig
 from liftboard.plans.analysis import analyze
-from liftboard.session import lasting_dir
 from liftboard.sources import typed_weekly
-from liftboard.streaming.feed import feed_stream, run
+from liftboard.streaming.feed import feed_stream, progress_dir, run
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:
@@ -57,11 +56,12 @@ def start_leaderboard(
 
 def stream_leaderboard_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the refresh stream over the folder's feed files; return the published board."""
-    base = out or lasting_dir(spark, "stream_leaderboard_refresh", folder)
+    source = os.path.join(folder, "player_weeks*.parquet")
+    base = progress_dir(spark, "stream_leaderboard_refresh", folder, source, out)
     published = os.path.join(base, "leaderboard")
     start_leaderboard(
         spark,
-        os.path.join(folder, "player_weeks*.parquet"),
+        source,
         os.path.join(base, "log"),
         published,
         os.path.join(base, "checkpoint"),

@@ -21,8 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from liftboard import schema as S
 from liftboard.operators.feed import latest_player_weeks
-from liftboard.session import lasting_dir
-from liftboard.streaming.feed import exists, feed_stream, run
+from liftboard.streaming.feed import exists, feed_stream, progress_dir, run
 
 PARTITIONS = ["season", "week"]
 VERSION = "table_version"
@@ -76,10 +75,9 @@ def start_snapshot(
 
 def stream_player_weeks_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the snapshot stream over the folder's feed files; return the maintained table."""
-    base = out or lasting_dir(spark, "stream_player_weeks_snapshot", folder)
+    source = os.path.join(folder, "player_weeks*.parquet")
+    base = progress_dir(spark, "stream_player_weeks_snapshot", folder, source, out)
     table = os.path.join(base, "table")
-    start_snapshot(
-        spark, os.path.join(folder, "player_weeks*.parquet"), table, os.path.join(base, "checkpoint")
-    )
+    start_snapshot(spark, source, table, os.path.join(base, "checkpoint"))
     return read_snapshot(spark, table)
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from compare import data_dir, normalize
 from liftboard.operators.feed import latest_player_weeks
 from liftboard.sources import read_player_weeks
-from liftboard.streaming import snapshot
+from liftboard.streaming import baseline, leaderboard, snapshot
 
 
 def rows_of(df):
@@ -41,3 +42,26 @@ def test_snapshot_survives_stops_between_and_inside_batches(spark, tmp_path, mon
     start()
     start()
     assert rows_of(snapshot.read_snapshot(spark, table)) == rows_of(latest_player_weeks(feed))
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [snapshot.stream_player_weeks_snapshot, baseline.stream_season_baseline, leaderboard.stream_leaderboard_refresh],
+)
+def test_a_rewritten_file_is_read_again(spark, tmp_path, stream):
+    feed = pq.read_table(os.path.join(data_dir("sf0.001"), "player_weeks.parquet"))
+    third = len(feed) // 3
+
+    def run(folder, name, rows, modified):
+        path = tmp_path / folder / f"{name}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(rows, path)
+        os.utime(path, (modified, modified))
+        return rows_of(stream(spark, str(path.parent)))
+
+    first = run("feed", "player_weeks", feed[:third], 10**9)
+    # More rows at the same time of change, then as many rows at another time, then a new file.
+    longer = run("feed", "player_weeks", feed[: 2 * third], 10**9)
+    assert longer == run("longer", "player_weeks", feed[: 2 * third], 10**9) != first
+    assert run("feed", "player_weeks", feed[:third], 10**9 + 1) == first
+    assert run("feed", "player_weeks_2", feed[third:], 10**9 + 2) == run("whole", "player_weeks", feed, 10**9)
