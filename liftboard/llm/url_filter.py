@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from liftboard.session import table_path
 
-#: Words in host names are looked up with up to this many letters; longer runs fall apart into unknown letters.
-LONGEST_WORD = 20
+#: Words in host names are looked up with up to this many letters; no label of a valid host name is longer.
+LONGEST_WORD = 63
 #: An unknown word of n letters is taken to be as likely as 1 / (all words * 10 ** n).
 UNKNOWN = math.log(10)
 

@@ -33,6 +33,13 @@ def test_splits_are_the_best_of_all(spark):
     assert got["cheapwatches"] == ["cheap", "watches"]
 
 
+def test_long_words_are_found(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    names = spark.createDataFrame([(f"cheap{long}watch",), ("x" * 63,)], "name string")
+    got = {r.name[0]: r.words for r in U.split_names(names, counts(spark, COUNTS | {long: 3, "x" * 63: 2})).collect()}
+    assert got == {"c": ["cheap", long, "watch"], "x": ["x" * 63]}
+
+
 def test_rules_and_parts_of_addresses(spark):
     urls = {
         "https://example.com/en/1?x=/y#z": ("example.com/en/", "block"),
