@@ -318,6 +318,14 @@ class _Join:
         return self.stored(ties, "large-links")
 
 
+def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc_id, text_key, n (shingles) and component of every document; component is null for texts without words."""
+    join = _Join(documents, size, percent)
+    found = join.components().withColumnRenamed("node", "set_key")
+    rows = join.sets.select("doc_id", "text_key", "set_key", "n").join(found, "set_key", "left")
+    return rows.withColumn("component", F.coalesce("component", "set_key"))
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document (doc_id, text).
 
@@ -327,10 +335,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     links lead to, the document's own included. Texts without words have no
     links. Null ids don't count unless a group has no other.
     """
-    join = _Join(documents, size, percent)
-    found = join.components().withColumnRenamed("node", "set_key")
-    rows = join.sets.select("doc_id", "text_key", "set_key", "n").join(found, "set_key", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "set_key"))
+    rows = _grouped(documents, size, percent)
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "component", "left").select(
         "doc_id", "text_key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
@@ -342,12 +347,12 @@ def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
 
     Texts without words all stay. Of rows with equal id and text one stays.
     """
-    rows = near_duplicates(documents, size, percent)
+    rows = _grouped(documents, size, percent)
     by_row = rows.groupBy("doc_id", "text_key").agg(
-        F.min("component_id").alias("component_id"), F.max("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies")
+        F.min("component").alias("component"), F.max("n").alias("n"), F.count(F.lit(1)).alias("copies")
     )
     # Several texts may have a group's smallest id, or no id; the first of them by hash stays.
-    keepers = by_row.groupBy("component_id", F.when(F.col("n") == 0, F.col("text_key")).alias("alone"), F.when(F.col("n") == 0, F.col("doc_id")).alias("id")).agg(
+    keepers = by_row.groupBy("component", F.when(F.col("n") == 0, F.col("text_key")).alias("alone"), F.when(F.col("n") == 0, F.col("doc_id")).alias("id")).agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "copies")).alias("kept")
     ).select("kept.doc_id", "kept.text_key", "kept.copies")
     keyed = documents.withColumn("_text_key", F.xxhash64("text"))

@@ -91,7 +91,15 @@ def test_one_document_of_each_group_stays(spark):
     groups = {g for _, n, g in plain(rows, 5, 80) if n and g is not None}
     assert {i for i, t in kept if i is not None and (t or "").strip()} == groups
     assert (None, "alone") in kept and len([1 for _, t in kept if not (t or "").strip()]) == 3
-    assert len(kept) == len(set(kept)) == len(groups) + 4
+    # Two unlike texts have the id 3, and each stands for a group of its own.
+    assert sorted(t for i, t in kept if i == 3) == sorted([rows[3][1], "one id twice"])
+    assert len(kept) == len(set(kept)) == len(groups) + 5
+
+
+def test_unlike_texts_without_an_id_or_with_the_same_one_stay(spark):
+    rows = [(None, "one text"), (None, "quite another"), (7, "a third"), (7, "and the last of them"), (None, "One  text")]
+    kept = N.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower().split()) for r in kept) == sorted((i or 0, t.split()) for i, t in rows[:4])
 
 
 def test_empty_table(spark):
