@@ -17,7 +17,7 @@ def blend_sweep(board: DataFrame, weights: Iterable[float]) -> DataFrame:
     """Rescore and rerank the leaderboard under each yards weight.
 
     Each passer row is repeated once per weight with ``explode`` (a generator,
-    not a join), and ranks are numbered within each weight's window partition.
+    not a join), and ranks start from 1 for each weight.
     """
     w = F.col("yards_weight")
     elev = w * F.col("elev_ypg_oe") + (F.lit(1.0) - w) * F.col("elev_tdpg_oe")

@@ -54,6 +54,28 @@ def _board(spark, scores):
     )
 
 
+def test_ranks_run_on_over_many_partitions(spark):
+    # Made-up scores, many of them equal.
+    board = _board(spark, [(k * 37 % 50) / 7 for k in range(400)]).withColumn("half", F.expr("if(qb_id < '00-2', null, 'b')"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = R.rank_leaderboard(board, partition_by=("half",))
+        whole = R.rank_leaderboard(board)
+        plans = [d._jdf.queryExecution().executedPlan().toString() for d in (whole, R.top_bottom(whole))]
+        ends = [r["rank"] for r in R.top_bottom(whole).orderBy("rank").collect()]
+        got, all_rows = ranked.collect(), whole.orderBy("rank").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    order = lambda r: (-round(r.net_blended, 9), r.qb_id)
+    assert [r["rank"] for r in all_rows] == list(range(1, 401)) and all_rows == sorted(all_rows, key=order)
+    for half in (None, "b"):
+        rows = sorted((r for r in got if r.half == half), key=order)
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) > 100
+    assert ends == [*range(1, 11), *range(396, 401)]
+    # No window sorts the board itself.
+    assert not any("row_number" in p or "net_blended" in line for p in plans for line in p.splitlines() if "Window" in line)
+
+
 def test_rank_is_unique_in_score_order_with_ties_broken_by_id(spark):
     ranked = R.rank_leaderboard(_board(spark, [0.5, 0.9, 0.5, -0.1]))
     order = [(r.rank, r.qb_id) for r in ranked.orderBy("rank").collect()]
