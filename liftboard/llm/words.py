@@ -76,16 +76,21 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray):
 
 
 def running_hash(data: np.ndarray) -> np.ndarray:
-    """Running sums from which ``span_hash`` takes the hash of any span of ``data``."""
+    """Running sums from which ``span_hash`` takes the hash of any span of the bytes ``data``."""
+    return running_sums(_BYTE_VALUES[data])
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """As ``running_hash``, for spans of any 64-bit values, such as the hashes of words."""
     global _powers, _inverses
-    if len(_powers) <= len(data):
-        size = max(SLICE_BYTES, len(data)) + 1
+    if len(_powers) <= len(values):
+        size = max(SLICE_BYTES, len(values)) + 1
         _powers, _inverses = (
             np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size, x, np.uint64))])
             for x in (_BASE, _BASE_INVERSE)
         )
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[: len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[: len(values)], out=sums[1:])
     return sums
 
 
