@@ -36,10 +36,10 @@ def fixed_point_sum(c: Column | str) -> Column:
     return F.sum(scaled).cast("double") / F.lit(SHARE_SCALE)
 
 
-def blend(yards: Column | str, tds: Column | str, yards_weight: float) -> Column:
+def blend(yards: Column | str, tds: Column | str, yards_weight: float | Column) -> Column:
     """Weighted mean of a yards metric and a touchdown metric."""
-    w = float(yards_weight)
-    return F.lit(w) * col(yards) + F.lit(1.0 - w) * col(tds)
+    w = yards_weight if isinstance(yards_weight, Column) else F.lit(float(yards_weight))
+    return w * col(yards) + (1.0 - w) * col(tds)
 
 
 def score_order(score: str = "net_blended", ids: tuple[str, ...] = ("qb_id", "qb_name")) -> list[Column]:

@@ -30,10 +30,10 @@ def _extreme(metric: str, high: bool) -> Column:
     return arg_min([key.alias("m"), F.col("season"), F.col("qb_id")], when=m.isNotNull())
 
 
-def receiver_profile(qualifying: DataFrame) -> DataFrame:
+def receiver_profile(qualifying: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per receiver: distinct passers, stint count and the four extreme stints.
 
-    Columns: player_id, num_total_qbs, total_qualifying_seasons, and structs
+    The columns ``by`` keep several analyses apart. Columns: these, player_id, num_total_qbs, total_qualifying_seasons, and structs
     _best_ypg, _best_tdpg, _worst_ypg, _worst_tdpg of (m, season, qb_id).
     """
     names = [f"_{kind}_{short}" for kind in ("best", "worst") for _, short in METRICS]
@@ -44,17 +44,17 @@ def receiver_profile(qualifying: DataFrame) -> DataFrame:
     ]
     per_passer = (
         qualifying.where(F.col("player_id").isNotNull() & F.col("qb_id").isNotNull())
-        .groupBy("player_id", "qb_id")
+        .groupBy(*by, "player_id", "qb_id")
         .agg(F.count(F.lit(1)).alias("_stints"), *exprs)
     )
-    return per_passer.groupBy("player_id").agg(
+    return per_passer.groupBy(*by, "player_id").agg(
         F.count(F.lit(1)).alias("num_total_qbs"),
         F.sum("_stints").cast("long").alias("total_qualifying_seasons"),
         *[F.min(n).alias(n) for n in names],
     )
 
 
-def extreme_columns(profile: DataFrame) -> DataFrame:
+def extreme_columns(profile: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Spell the extreme structs out as season and passer columns."""
     cols = []
     for kind in ("best", "worst"):
@@ -64,10 +64,10 @@ def extreme_columns(profile: DataFrame) -> DataFrame:
                 s.getField("season").alias(f"{kind}_{short}_season"),
                 s.getField("qb_id").alias(f"{kind}_{short}_qb"),
             ]
-    return profile.select("player_id", "num_total_qbs", "total_qualifying_seasons", *cols)
+    return profile.select(*by, "player_id", "num_total_qbs", "total_qualifying_seasons", *cols)
 
 
-def multi_qb_receivers(profile: DataFrame, min_qbs: int) -> DataFrame:
+def multi_qb_receivers(profile: DataFrame, min_qbs: int | Column) -> DataFrame:
     """Receivers with at least ``min_qbs`` distinct passers among qualifying stints."""
     return profile.where(F.col("num_total_qbs") >= min_qbs)
 
@@ -88,16 +88,16 @@ def flag_extremes(cohort: DataFrame) -> DataFrame:
     return cohort.withColumns(flags)
 
 
-def build_cohort(qualifying: DataFrame, min_qbs: int) -> DataFrame:
+def build_cohort(qualifying: DataFrame, min_qbs: int | Column, by: tuple[str, ...] = ()) -> DataFrame:
     """Qualifying stints of multi-passer receivers, with extremes, flags and exposure.
 
-    Columns: the 29 of the flagged cohort, then num_total_qbs and
+    Columns: those of ``by``, the 29 of the flagged cohort, then num_total_qbs and
     total_qualifying_seasons (the denominators of the expected shares).
     """
-    receivers = extreme_columns(multi_qb_receivers(receiver_profile(qualifying), min_qbs))
-    joined = qualifying.join(receivers, "player_id", "inner")
+    receivers = extreme_columns(multi_qb_receivers(receiver_profile(qualifying, by), min_qbs), by)
+    joined = qualifying.join(receivers, [*by, "player_id"], "inner")
     return flag_extremes(joined).select(
-        *S.COHORT_COLUMNS, "num_total_qbs", "total_qualifying_seasons"
+        *by, *S.COHORT_COLUMNS, "num_total_qbs", "total_qualifying_seasons"
     )
 
 

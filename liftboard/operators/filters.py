@@ -1,4 +1,4 @@
-"""Row filters, zero fills and renames of the analysis.
+"""Row filters and zero fills of the analysis.
 
 Filters are plain ``where`` clauses over scan columns, so Catalyst pushes them
 into the Parquet reader.
@@ -6,7 +6,7 @@ into the Parquet reader.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +37,6 @@ def fill_missing_measures(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.fillna(0, subset=list(cols))
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select ``mapping``'s keys, renamed to its values, in mapping order."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
 def filter_min_games(stints: DataFrame, min_games: int) -> DataFrame:
     """Stints with at least ``min_games`` games together."""
     return stints.where(F.col("games_together") >= min_games)

@@ -7,7 +7,7 @@ depression is the same for career lows; the net score is their difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard import schema as S
@@ -28,8 +28,8 @@ def keep_qualified_qbs(cohort: DataFrame, starts: DataFrame, min_starts: int) ->
     return cohort.join(qualified_qbs(starts, min_starts), "qb_id", "left_semi")
 
 
-def build_pairs(cohort: DataFrame) -> DataFrame:
-    """One row per (passer id and name, receiver id, name and position).
+def build_pairs(cohort: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (passer id and name, receiver id, name and position), for each value of the columns ``by``.
 
     ``cohort`` carries each receiver's num_total_qbs and
     total_qualifying_seasons, counted before any starts filter; they depend
@@ -53,7 +53,7 @@ def build_pairs(cohort: DataFrame) -> DataFrame:
         F.max("num_total_qbs").alias("num_total_qbs"),
         F.max("total_qualifying_seasons").alias("total_qualifying_seasons"),
     ]
-    return expected_shares(cohort.groupBy(*S.PAIR_KEYS).agg(*aggs)).select(*S.PAIR_COLUMNS)
+    return expected_shares(cohort.groupBy(*by, *S.PAIR_KEYS).agg(*aggs)).select(*by, *S.PAIR_COLUMNS)
 
 
 def expected_shares(pairs: DataFrame) -> DataFrame:
@@ -66,13 +66,13 @@ def expected_shares(pairs: DataFrame) -> DataFrame:
     )
 
 
-def qb_totals(pairs: DataFrame) -> DataFrame:
-    """Per (qb_id, qb_name): pair rows, highs and lows, and expected counts.
+def qb_totals(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (qb_id, qb_name) and value of ``by``: pair rows, highs and lows, and expected counts.
 
     Shares are summed in fixed point, so totals do not depend on row order.
     """
     return (
-        pairs.groupBy("qb_id", "qb_name")
+        pairs.groupBy(*by, "qb_id", "qb_name")
         .agg(
             F.count(F.lit(1)).alias("qualifying_receivers"),
             F.sum("ypg_career_high").cast("long").alias("ypg_highs"),
@@ -82,11 +82,11 @@ def qb_totals(pairs: DataFrame) -> DataFrame:
             fixed_point_sum("expected_share_equal").alias("expected_equal"),
             fixed_point_sum("expected_share_seasons").alias("expected_seasons"),
         )
-        .select(*S.TOTALS_COLUMNS)
+        .select(*by, *S.TOTALS_COLUMNS)
     )
 
 
-def elevation_oe(totals: DataFrame, yards_weight: float = 0.5) -> DataFrame:
+def elevation_oe(totals: DataFrame, yards_weight: float | Column = 0.5) -> DataFrame:
     """Career highs over expected, per metric, and their blend."""
     return totals.withColumns(
         {
@@ -96,7 +96,7 @@ def elevation_oe(totals: DataFrame, yards_weight: float = 0.5) -> DataFrame:
     ).withColumn("elev_blended", blend("elev_ypg_oe", "elev_tdpg_oe", yards_weight))
 
 
-def depression_oe(totals: DataFrame, yards_weight: float = 0.5) -> DataFrame:
+def depression_oe(totals: DataFrame, yards_weight: float | Column = 0.5) -> DataFrame:
     """Career lows over expected, per metric, and their blend."""
     return totals.withColumns(
         {
@@ -131,8 +131,10 @@ def attach_career_starts(scored: DataFrame, starts: DataFrame) -> DataFrame:
     return scored.join(starts, "qb_id", "left")
 
 
-def score_passers(totals: DataFrame, starts: DataFrame, yards_weight: float = 0.5) -> DataFrame:
-    """All score columns for every passer with at least one pair (21 columns)."""
+def score_passers(
+    totals: DataFrame, starts: DataFrame, yards_weight: float | Column = 0.5, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """All score columns for every passer with at least one pair (21 columns, after those of ``by``)."""
     scored = depression_oe(elevation_oe(totals, yards_weight), yards_weight)
     scored = raw_high_rates(net_elevation(scored))
-    return attach_career_starts(scored, starts).select(*S.BOARD_COLUMNS)
+    return attach_career_starts(scored, starts).select(*by, *S.BOARD_COLUMNS)

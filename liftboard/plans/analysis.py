@@ -71,15 +71,24 @@ def passer_rows(weekly: DataFrame, cfg: AnalysisConfig) -> DataFrame:
     return Fl.fill_missing_measures(qb, ["attempts"])
 
 
-def analyze(weekly: DataFrame, cfg: AnalysisConfig | None = None) -> Analysis:
-    """Build every stage of the analysis from a twelve-column weekly DataFrame."""
+def analyze(
+    weekly: DataFrame,
+    cfg: AnalysisConfig | None = None,
+    baseline: DataFrame | None = None,
+    primary: DataFrame | None = None,
+    stints: DataFrame | None = None,
+) -> Analysis:
+    """Build every stage of the analysis from a twelve-column weekly DataFrame.
+
+    Stages that are already there, such as stored ones, can be passed in.
+    """
     cfg = cfg or AnalysisConfig()
     receivers = receiver_rows(weekly, cfg)
     passers = passer_rows(weekly, cfg)
-    baseline = B.league_baseline(receivers)
-    primary = A.primary_qb(passers)
+    baseline = baseline or B.league_baseline(receivers)
+    primary = primary or A.primary_qb(passers)
     attributed = A.attribute_to_primary(receivers, primary)
-    stints = A.receiver_stints(attributed, baseline)
+    stints = stints or A.receiver_stints(attributed, baseline)
     qualifying = Fl.filter_min_games(stints, cfg.min_games)
     cohort = C.build_cohort(qualifying, cfg.min_qbs)
     starts = A.career_starts(primary)

@@ -16,11 +16,12 @@ from liftboard import schema as S
 from liftboard.config import AnalysisConfig
 from liftboard.functions import score_order
 from liftboard.operators import feed as Fd
+from liftboard.operators import identity as Id
 from liftboard.operators import quality as Qa
 from liftboard.operators import schedule as Sch
 from liftboard.plans.analysis import analyze, passer_rows, receiver_rows
 from liftboard.plans.leaderboard_jobs import analysis, weekly_scan
-from liftboard.session import run_dir, table_path
+from liftboard.session import lasting_dir, run_dir, table_path
 from liftboard.sources import (
     read_csv,
     read_game_schedule,
@@ -53,8 +54,36 @@ def write_corrected_feed(spark: SparkSession, folder: str, out: str) -> DataFram
 
 
 def apply_stat_corrections(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge updates, inserts and voids into the current feed; write the merged table."""
-    return write_corrected_feed(spark, folder, out or run_dir(spark, "apply_stat_corrections"))
+    """Merge updates, inserts and voids into the current feed; write the merged table.
+
+    Without ``out`` the table has a fixed place for each folder, which a rerun replaces.
+    """
+    return write_corrected_feed(spark, folder, out or lasting_dir(spark, "apply_stat_corrections", folder))
+
+
+def unify_player_identities(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the feed with one name and one receiver position per player id, and return it.
+
+    A leaderboard of the unified feed no longer splits stints by changed spellings;
+    see ``unified_leaderboard``.
+    """
+    path = out or lasting_dir(spark, "unify_player_identities", folder)
+    Id.unify_identities(_feed(spark, folder)).write.mode("overwrite").parquet(path)
+    return read_player_weeks(spark, path)
+
+
+def unified_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard over the feed with unified names and positions."""
+    cfg = AnalysisConfig()
+    unified = unify_player_identities(spark, folder, os.path.join(run_dir(spark, "unified_leaderboard"), "feed"))
+    return analyze(typed_weekly(unified, cfg.seasons), cfg).board
+
+
+def identify_unmatched_players(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the feed with ids for players that the provider could not match, and return it."""
+    path = out or lasting_dir(spark, "identify_unmatched_players", folder)
+    Id.identify_unmatched(_feed(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def corrected_season_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +174,7 @@ __all__ = [
     "corrected_leaderboard",
     "corrected_season_baseline",
     "display_name_variants",
+    "identify_unmatched_players",
     "late_arriving_rows",
     "latest_player_weeks",
     "quarantine_invalid_player_weeks",
@@ -155,6 +185,8 @@ __all__ = [
     "schedule_coverage",
     "split_stints",
     "tied_primary_weeks",
+    "unified_leaderboard",
+    "unify_player_identities",
     "weekly_quality_summary",
     "write_corrected_feed",
 ]

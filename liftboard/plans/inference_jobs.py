@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftboard.operators import eras as E
 from liftboard.operators import inference as I
+from liftboard.operators import switches as Sw
 from liftboard.plans.leaderboard_jobs import analysis
 
 
@@ -12,3 +14,14 @@ def bootstrap_score_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """95% percentile intervals of each leaderboard passer's net score, 200 replicates."""
     a = analysis(spark, folder)
     return I.bootstrap_intervals(a.board, a.pairs)
+
+
+def passer_switch_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How receivers' rates move when they come to or leave a passer, against receivers who stay."""
+    return Sw.switch_effects(analysis(spark, folder).qualifying)
+
+
+def passer_era_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard's scores for each half of its passers' careers."""
+    a = analysis(spark, folder)
+    return E.era_splits(a.cohort, a.primary, a.board, a.config.yards_weight)

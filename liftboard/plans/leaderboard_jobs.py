@@ -15,7 +15,8 @@ from liftboard.config import AnalysisConfig
 from liftboard.functions import score_order
 from liftboard.operators import cohort as C
 from liftboard.operators import ranking as R
-from liftboard.plans.analysis import Analysis, analyze
+from liftboard.plans.analysis import Analysis
+from liftboard.plans.stages import stored_analysis
 from liftboard.session import run_dir, table_path
 from liftboard.sources import read_csv, scan_weekly, write_csv, write_ordered_csv
 
@@ -26,8 +27,8 @@ def weekly_scan(spark: SparkSession, folder: str, cfg: AnalysisConfig | None = N
 
 
 def analysis(spark: SparkSession, folder: str, cfg: AnalysisConfig | None = None) -> Analysis:
-    cfg = cfg or AnalysisConfig()
-    return analyze(weekly_scan(spark, folder, cfg), cfg)
+    """The analysis of the folder's feed, built on the stored stages."""
+    return stored_analysis(spark, table_path(folder, "player_weeks"), cfg)
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:

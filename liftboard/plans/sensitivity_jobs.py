@@ -1,9 +1,8 @@
 """Sensitivity jobs: other blend weights, and every stored parameter set.
 
 The stored parameter table (``run_settings``) is a handful of rows that does
-not grow with the data; it is read to the driver to build one plan branch per
-parameter set. Sets that differ only in the blend weight share one analysis
-up to the passer totals, and only the scoring is repeated per weight.
+not grow with the data; it is read to the driver, and its thresholds become part
+of one plan that carries the parameter set as a key.
 """
 
 from __future__ import annotations
@@ -13,16 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard import schema as S
 from liftboard.config import SWEEP_WEIGHTS, AnalysisConfig
-from liftboard.operators import filters as Fl
 from liftboard.operators import ranking as R
-from liftboard.operators import scoring as Sc
 from liftboard.operators import sensitivity as Se
-from liftboard.plans.analysis import analyze
 from liftboard.plans.leaderboard_jobs import analysis
+from liftboard.plans.stages import stage_parameters
 from liftboard.session import table_path
-from liftboard.sources import read_run_settings, scan_weekly
+from liftboard.sources import read_run_settings
 
 
 def blend_weight_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,49 +31,41 @@ def blend_rank_stability(spark: SparkSession, folder: str) -> DataFrame:
     return Se.rank_stability(blend_weight_sweep(spark, folder))
 
 
-def settings_boards(weekly: DataFrame, configs: list[tuple[str, AnalysisConfig]]) -> list[tuple[str, DataFrame]]:
-    """(name, leaderboard) per parameter set; weight-only variants share their analysis."""
-    shared: dict[AnalysisConfig, object] = {}
-    boards = []
-    for name, cfg in configs:
-        base = cfg.with_(yards_weight=0.5)
-        if base not in shared:
-            shared[base] = analyze(weekly, base)
-        a = shared[base]
-        scores = Sc.score_passers(a.totals, a.starts, cfg.yards_weight)
-        boards.append((name, Fl.filter_min_receivers(scores, cfg.min_receivers)))
-    return boards
-
-
 def stored_configs(spark: SparkSession, folder: str) -> list[tuple[str, AnalysisConfig]]:
     """The stored parameter sets, by name (a small fixed table)."""
     rows = read_run_settings(spark, table_path(folder, "run_settings")).collect()
     return [(r["setting_name"], AnalysisConfig.from_row(r)) for r in rows]
 
 
-def _weekly_for(spark: SparkSession, folder: str, configs) -> DataFrame:
-    first = min(c.first_season for _, c in configs)
-    last = max(c.last_season for _, c in configs)
-    return scan_weekly(spark, table_path(folder, "player_weeks"), range(first, last + 1))
+def setting_boards(spark: SparkSession, folder: str) -> tuple[list[str], DataFrame]:
+    """The names of the stored parameter sets, and their leaderboards in one table.
+
+    Sets with the same seasons, season type and positions share the stored stints and one plan.
+    """
+    configs, groups = stored_configs(spark, folder), {}
+    for name, cfg in configs:
+        groups.setdefault(stage_parameters(cfg), []).append((name, cfg))
+    boards = []
+    for group in groups.values():
+        a = analysis(spark, folder, group[0][1])
+        boards.append(Se.boards_by_setting(a.stints, a.starts, group))
+    return [name for name, _ in configs], reduce(DataFrame.unionByName, boards)
 
 
 def settings_pool_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Passers and pairs on the leaderboard under each stored parameter set."""
-    configs = stored_configs(spark, folder)
-    weekly = _weekly_for(spark, folder, configs)
-    parts = [
-        Se.pool_size(board).select(F.lit(name).alias("setting_name"), "qbs", "pairs")
-        for name, board in settings_boards(weekly, configs)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    names, boards = setting_boards(spark, folder)
+    sizes = boards.groupBy("setting_name").agg(F.count(F.lit(1)).alias("qbs"), F.sum("qualifying_receivers").alias("pairs"))
+    every = spark.createDataFrame([(n,) for n in names], "setting_name string")
+    return every.join(sizes, "setting_name", "left").fillna(0, subset=["qbs", "pairs"])
 
 
 def leaderboard_per_setting(spark: SparkSession, folder: str) -> DataFrame:
     """A ranked leaderboard per stored parameter set, ranks restarting per set."""
-    configs = stored_configs(spark, folder)
-    weekly = _weekly_for(spark, folder, configs)
-    parts = [
-        board.select(F.lit(name).alias("setting_name"), *S.BOARD_COLUMNS)
-        for name, board in settings_boards(weekly, configs)
-    ]
-    return R.rank_leaderboard(reduce(DataFrame.unionByName, parts), partition_by=("setting_name",))
+    return R.rank_leaderboard(setting_boards(spark, folder)[1], partition_by=("setting_name",))
+
+
+def game_minimum_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How reliable the scores are, and how many passers have one, under minima of 1 to 12 games per stint."""
+    a = analysis(spark, folder)
+    return Se.minimum_reliability(a.stints, a.starts, a.config, range(1, 13))

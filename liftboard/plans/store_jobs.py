@@ -63,9 +63,12 @@ def season_partitioned_store(spark: SparkSession, folder: str, out: str | None =
     """
     source = table_path(folder, "player_weeks")
     path = out or lasting_dir(spark, "season_partitioned_store", source)
-    write_season_store(read_player_weeks(spark, source), path)
+    feed = read_player_weeks(spark, source)
+    write_season_store(feed, path)
+    # Seasons of earlier runs that the feed no longer has stay in the store, but are not part of this one.
     return (
         read_season_store(spark, path)
+        .join(F.broadcast(feed.select("season").distinct()), "season", "left_semi")
         .groupBy("season")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -16,13 +16,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from liftboard import schema as S
 from liftboard.session import lasting_dir
+from liftboard.sources.files import exists, files_now
 
 FILES = "path string, size long, modified long"
 
@@ -52,12 +52,6 @@ def run(writer, checkpoint: str, once: bool = True) -> StreamingQuery:
     return query
 
 
-def files_now(spark: SparkSession, source: str) -> set[tuple]:
-    """Path, size and modification time of all files of ``source``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select("_metadata.*")
-    return {tuple(r) for r in files.select("file_path", "file_size", F.unix_millis("file_modification_time")).collect()}
-
-
 def files_read(spark: SparkSession, bases: str) -> dict[str, set[tuple]]:
     """Files that were read into each of the folders ``bases`` (a path or glob), by the folder's name.
 
@@ -94,15 +88,3 @@ def progress_dir(spark: SparkSession, job: str, folder: str, source: str, out: s
     if new := now - read.get(name, set()):
         spark.createDataFrame(sorted(new), FILES).coalesce(1).write.mode("append").parquet(os.path.join(base, "files"))
     return base
-
-
-def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a table has been written at ``path``."""
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException as error:
-        # Any other failure is no sign of a missing table, and must not lead to overwriting one.
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return False

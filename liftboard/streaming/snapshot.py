@@ -21,7 +21,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from liftboard import schema as S
 from liftboard.operators.feed import latest_player_weeks
-from liftboard.streaming.feed import exists, feed_stream, progress_dir, run
+from liftboard.sources.files import exists
+from liftboard.streaming.feed import feed_stream, progress_dir, run
 
 PARTITIONS = ["season", "week"]
 VERSION = "table_version"

@@ -15,6 +15,9 @@ from compare import assert_same, data_dir, duck
 from liftboard.plans import analysis_sql as AQ
 from liftboard.plans import feed_jobs as FJ
 from liftboard.plans import feed_sql as FQ
+from liftboard.plans import identity_sql as IdQ
+from liftboard.plans import inference_jobs as IJ
+from liftboard.plans import inference_sql as IQ
 from liftboard.plans import leaderboard_jobs as J
 from liftboard.plans import sensitivity_jobs as SJ
 from liftboard.plans import sensitivity_sql as SQ
@@ -52,6 +55,11 @@ CASES = {
     "receiver_weeks_without_passer": (FJ.receiver_weeks_without_passer, FQ.RECEIVER_WEEKS_WITHOUT_PASSER_SQL),
     "schedule_coverage": (FJ.schedule_coverage, FQ.SCHEDULE_COVERAGE_SQL),
     "late_arriving_rows": (FJ.late_arriving_rows, FQ.LATE_ARRIVING_ROWS_SQL),
+    "unify_player_identities": (FJ.unify_player_identities, IdQ.UNIFY_PLAYER_IDENTITIES_SQL),
+    "unified_leaderboard": (FJ.unified_leaderboard, IdQ.UNIFIED_LEADERBOARD_SQL),
+    "identify_unmatched_players": (FJ.identify_unmatched_players, IdQ.IDENTIFY_UNMATCHED_PLAYERS_SQL),
+    "passer_switch_effects": (IJ.passer_switch_effects, IQ.PASSER_SWITCH_EFFECTS_SQL),
+    "passer_era_splits": (IJ.passer_era_splits, IQ.PASSER_ERA_SPLITS_SQL),
     "blend_weight_sweep": (SJ.blend_weight_sweep, SQ.BLEND_WEIGHT_SWEEP_SQL),
     "blend_rank_stability": (SJ.blend_rank_stability, SQ.BLEND_RANK_STABILITY_SQL),
     "season_partitioned_store": (ST.season_partitioned_store, AQ.SEASON_PARTITIONED_STORE_SQL),
