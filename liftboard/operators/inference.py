@@ -1,16 +1,9 @@
-"""Statistical readings of the analysis: fixed effects and bootstrap intervals.
+"""Bootstrap intervals of the passers' net scores.
 
-Fixed effects: era-adjusted receiver rates are modelled as passer + receiver +
-season effects, fitted by weighted least squares with alternating projections
-(each step replaces one family of effects by the weighted mean residual of its
-group), the standard way to absorb several high-dimensional fixed effects. Each
-step is a join and a grouped mean on Spark, and every step's effects are
-checkpointed so the lineage stays short.
-
-Bootstrap: receivers are resampled with replacement by the Poisson bootstrap:
-each receiver gets, per replicate, an independent Poisson(1) count drawn from a
-hash of (receiver, replicate, seed), so no shuffle or driver step is needed
-to draw the sample and the draw is reproducible.
+Receivers are resampled with replacement by the Poisson bootstrap: each receiver
+gets, per replicate, an independent Poisson(1) count drawn from a hash of
+(receiver, replicate, seed), so no shuffle or driver step is needed to draw the
+sample and the draw is reproducible.
 """
 
 from __future__ import annotations
@@ -22,94 +15,6 @@ from pyspark.sql import functions as F
 
 from liftboard.functions import blend, ratio
 
-FE_METRICS = {"ypg": "era_adj_ypg", "tdpg": "era_adj_tdpg"}
-
-
-def _long_metrics(stints: DataFrame) -> DataFrame:
-    """(metric, qb_id, player_id, season, w, y): one row per stint and metric with a rate."""
-    parts = [
-        stints.select(
-            F.lit(name).alias("metric"),
-            "qb_id",
-            "player_id",
-            "season",
-            F.col("games_together").cast("double").alias("w"),
-            F.col(col).alias("y"),
-        )
-        for name, col in FE_METRICS.items()
-    ]
-    rows = parts[0].unionByName(parts[1])
-    return rows.where(F.col("y").isNotNull() & (F.col("w") > 0))
-
-
-def _mean_residual(data: DataFrame, key: str, name: str, others: list[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Weighted mean, per ``key``, of y minus the other families' current effects."""
-    resid = F.col("y")
-    joined = data
-    for table, k, col in others:
-        joined = joined.join(table, ["metric", k], "inner")
-        resid = resid - F.col(col)
-    return joined.groupBy("metric", key).agg(
-        (F.sum(F.col("w") * resid) / F.sum("w")).alias(name)
-    )
-
-
-def fit_fixed_effects(stints: DataFrame, max_iter: int = 200, tol: float = 1e-6) -> DataFrame:
-    """Passer effects on era-adjusted rates, net of receiver and season effects.
-
-    Returns (metric, qb_id, effect, iterations): each passer's effect minus
-    the games-weighted mean passer effect of its metric, and the number of
-    sweeps run. A sweep updates receivers, then passers, then seasons; it stops
-    when no passer effect moves by more than ``tol``. The passer and season
-    tables are checkpointed every sweep, so each plan stays one sweep long;
-    the receiver table lives in cache only within its sweep. Needs the
-    session's checkpoint folder.
-    """
-    data = _long_metrics(stints).checkpoint()
-    a = data.select("metric", "qb_id").distinct().withColumn("a", F.lit(0.0)).checkpoint()
-    c = data.select("metric", "season").distinct().withColumn("c", F.lit(0.0)).checkpoint()
-    done = 0
-    for step in range(1, max_iter + 1):
-        b = _mean_residual(data, "player_id", "b", [(a, "qb_id", "a"), (c, "season", "c")]).persist()
-        a_new = _mean_residual(data, "qb_id", "a", [(b, "player_id", "b"), (c, "season", "c")]).checkpoint()
-        c = _mean_residual(data, "season", "c", [(a_new, "qb_id", "a"), (b, "player_id", "b")]).checkpoint()
-        b.unpersist()
-        change = (
-            a_new.join(a.withColumnRenamed("a", "a_old"), ["metric", "qb_id"])
-            .agg(F.max(F.abs(F.col("a") - F.col("a_old"))))
-            .first()[0]
-        )
-        a = a_new
-        done = step
-        if change is None or change < tol:
-            break
-    games = data.groupBy("metric", "qb_id").agg(F.sum("w").alias("games"))
-    weighted = a.join(games, ["metric", "qb_id"])
-    centre = weighted.groupBy("metric").agg(
-        (F.sum(F.col("a") * F.col("games")) / F.sum("games")).alias("centre")
-    )
-    return weighted.join(F.broadcast(centre), "metric").select(
-        "metric", "qb_id", (F.col("a") - F.col("centre")).alias("effect"), F.lit(done).alias("iterations")
-    )
-
-
-def passer_fixed_effects(cohort: DataFrame, max_iter: int = 200, tol: float = 1e-6) -> DataFrame:
-    """Per passer: cohort stints, receivers, games, the two fitted effects and the sweeps run."""
-    effects = fit_fixed_effects(cohort, max_iter, tol)
-    wide = effects.groupBy("qb_id").agg(
-        F.max("iterations").alias("iterations"),
-        F.max(F.when(F.col("metric") == "ypg", F.col("effect"))).alias("ypg_effect"),
-        F.max(F.when(F.col("metric") == "tdpg", F.col("effect"))).alias("tdpg_effect"),
-    )
-    sizes = cohort.groupBy("qb_id").agg(
-        F.count(F.lit(1)).alias("stints"),
-        F.count_distinct("player_id").alias("receivers"),
-        F.sum("games_together").cast("long").alias("games"),
-    )
-    return sizes.join(wide, "qb_id", "inner").select(
-        "qb_id", "stints", "receivers", "games", "ypg_effect", "tdpg_effect", "iterations"
-    )
-
 
 def poisson_one(u: Column, max_k: int = 20) -> Column:
     """A Poisson(1) count from a uniform(0, 1) column, by inverting the CDF."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftboard.operators import eras as E
+from liftboard.operators import fixed_effects as Fe
 from liftboard.operators import inference as I
 from liftboard.operators import switches as Sw
 from liftboard.plans.leaderboard_jobs import analysis
@@ -25,3 +26,8 @@ def passer_era_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The leaderboard's scores for each half of its passers' careers."""
     a = analysis(spark, folder)
     return E.era_splits(a.cohort, a.primary, a.board, a.config.yards_weight)
+
+
+def passer_receiver_fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each passer adds to receivers' era-adjusted rates, net of receiver and season effects."""
+    return Fe.passer_fixed_effects(analysis(spark, folder).qualifying)
