@@ -1,17 +1,15 @@
 """The current view of the feed: re-deliveries collapsed, restatements resolved,
 stat corrections merged.
 
-Per-key "latest" selections are written as a grouped max joined back on the
-key and the winning time, never as a window over the key: a key holding a
-large share of rows is then pre-aggregated on the map side, and the join back
-has one row per key on its small side, which adaptive execution can split.
+Copies and aggregates are reduced within each task before they are shuffled, so a
+key that holds a large share of all rows does not meet in one task as a whole.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard import schema as S
@@ -38,13 +36,15 @@ def latest_player_weeks(feed: DataFrame) -> DataFrame:
     For keys without a NULL, the rows at the key's latest ``ingested_at``
     stay (several if they differ); rows with a NULL key part all stay. The
     result is idempotent and independent of row order.
+
+    Copies are collapsed before the shuffle, so what is left of a key is its few
+    different versions. Rows with a NULL key part are spread by all their columns.
     """
     distinct = feed.select(*S.PLAYER_WEEKS_COLUMNS).distinct()
-    keyed = distinct.where(all_present(VERSION_KEY))
-    latest = keyed.groupBy(*VERSION_KEY).agg(F.max("ingested_at").alias("ingested_at"))
-    current = keyed.join(latest, VERSION_KEY + ["ingested_at"], "left_semi")
-    unkeyed = distinct.where(~all_present(VERSION_KEY))
-    return current.unionByName(unkeyed).select(*S.PLAYER_WEEKS_COLUMNS)
+    alone = F.when(~all_present(VERSION_KEY), F.xxhash64(*S.PLAYER_WEEKS_COLUMNS))
+    latest = F.max("ingested_at").over(Window.partitionBy(*VERSION_KEY, alone))
+    current = distinct.withColumn("_latest", latest).where(F.col("ingested_at").eqNullSafe(F.col("_latest")))
+    return current.select(*S.PLAYER_WEEKS_COLUMNS)
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:

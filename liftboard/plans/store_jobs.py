@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from liftboard import schema as S
 from liftboard.config import AnalysisConfig
 from liftboard.functions import score_order
-from liftboard.plans.analysis import analyze, select_weeks
-from liftboard.session import lasting_dir, run_dir, table_path
+from liftboard.plans.stages import stored_analysis
+from liftboard.session import lasting_dir, table_path
 from liftboard.sources import (
     nan_to_null,
     read_csv,
     read_player_weeks,
-    scan_weekly,
     write_csv,
     write_ordered_csv,
 )
@@ -79,20 +78,12 @@ def full_analysis_run(
 ) -> DataFrame:
     """One run from the feed to the leaderboard, pair and baseline CSVs.
 
-    The feed is read once: the analysed rows (season type, seasons, receiver
-    and passer positions, twelve columns) are written as a work table under
-    the shared folder, and all three outputs are computed from it. Each
-    output folder is replaced whole. Returns the data rows written per output.
+    All three are computed from the stored stages of the feed. Each output folder is
+    replaced whole. Returns the data rows written per output.
     """
     cfg = cfg or AnalysisConfig()
     base = out or lasting_dir(spark, "full_analysis_run", table_path(folder, "player_weeks"))
-    work = os.path.join(run_dir(spark, "full_analysis_run_work"), "weekly")
-    weekly = scan_weekly(spark, table_path(folder, "player_weeks"), cfg.seasons)
-    needed = select_weeks(weekly, cfg).where(
-        F.col("position").isin(list(cfg.positions) + [cfg.passer_position])
-    )
-    needed.write.mode("overwrite").parquet(work)
-    a = analyze(spark.read.schema(S.WEEKLY).parquet(work), cfg)
+    a = stored_analysis(spark, table_path(folder, "player_weeks"), cfg)
     paths = {name: os.path.join(base, name) for name in ("leaderboard", "pairs", "baseline")}
     write_ordered_csv(a.board, paths["leaderboard"], score_order())
     write_csv(a.pairs, paths["pairs"])

@@ -1,63 +1,37 @@
 """Keep the current player-week table up to date as loads stream in.
 
 Each micro-batch merges its rows with the stored ones of the same seasons and
-weeks, and writes those weeks anew as a version of their own. A small table of
-commits says which version of each week counts. A batch's entry there is written
-last and as one file, so a stop at any moment leaves the previous versions in
-force, and the batch is merged again on restart. Old versions stay on disk.
-
-The merge is idempotent and order-free: late rows land in old weeks correctly.
+weeks, and replaces those weeks (see ``versions``). The merge is idempotent and
+order-free: late rows land in old weeks correctly.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from liftboard import schema as S
 from liftboard.operators.feed import latest_player_weeks
-from liftboard.sources.files import exists
 from liftboard.streaming.feed import feed_stream, progress_dir, run
-
-PARTITIONS = ["season", "week"]
-VERSION = "table_version"
-COMMITS = f"season int, week int, batch long, {VERSION} string"
+from liftboard.streaming.versions import VersionedTable
 
 
-def _same(a: DataFrame, b: DataFrame, columns: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in columns])
+def snapshot_table(table: str) -> VersionedTable:
+    return VersionedTable(table, S.PLAYER_WEEKS, ["season", "week"])
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of each week's last committed version."""
-    commits = spark.read.schema(COMMITS).parquet(os.path.join(table, "commits"))
-    current = commits.groupBy(*PARTITIONS).agg(F.max_by(VERSION, "batch").alias(VERSION))
-    schema = StructType([*S.PLAYER_WEEKS.fields, StructField(VERSION, StringType())])
-    rows = spark.read.schema(schema).parquet(os.path.join(table, "rows"))
-    return rows.join(current, _same(rows, current, [VERSION, *PARTITIONS]), "left_semi").select(*S.PLAYER_WEEKS_COLUMNS)
+    """The rows of each week's current version."""
+    return snapshot_table(table).read(spark)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Merge one batch of loads into the weeks that it touches, unless that was done before."""
-    spark, commits, version = batch.sparkSession, os.path.join(table, "commits"), uuid.uuid4().hex
+def upsert_batch(batch: DataFrame, batch_id: int, table: VersionedTable) -> None:
+    """Merge one batch of loads into the weeks that it touches."""
     batch = batch.select(*S.PLAYER_WEEKS_COLUMNS)
-    touched = batch.select(*PARTITIONS).distinct()
-    rows = batch
-    if exists(spark, commits):
-        if not spark.read.schema(COMMITS).parquet(commits).where(F.col("batch") == batch_id).isEmpty():
-            return
-        stored = read_snapshot(spark, table)
-        rows = stored.join(touched, _same(stored, touched, PARTITIONS), "left_semi").unionByName(batch)
-    merged = latest_player_weeks(rows).hint("rebalance", *PARTITIONS)
-    merged.write.partitionBy(*PARTITIONS).parquet(os.path.join(table, "rows", f"{VERSION}={version}"))
-    entry = touched.select(*PARTITIONS, F.lit(batch_id).cast("long").alias("batch"), F.lit(version).alias(VERSION))
-    # One row for each season and week, in one file: all of it is there or none.
-    entry.repartition(1).write.mode("append").parquet(commits)
+    touched = table.places(batch)
+    merged = latest_player_weeks(table.read(batch.sparkSession, touched).unionByName(batch))
+    table.replace(merged.hint("rebalance", *table.keys), touched, batch_id)
 
 
 def start_snapshot(
@@ -69,8 +43,8 @@ def start_snapshot(
     max_files_per_trigger: int | None = None,
 ):
     """Stream loads from ``source`` into the maintained ``table``."""
-    stream = feed_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table))
+    stream, maintained = feed_stream(spark, source, max_files_per_trigger), snapshot_table(table)
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, maintained))
     return run(writer, checkpoint, once)
 
 
