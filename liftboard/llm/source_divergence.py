@@ -1,11 +1,13 @@
 """How the sources of a corpus differ in their wording, language by language.
 
-The texts are read once. Each task counts its terms and stores the counts as a table
-with one column for a 64-bit digest of the term and one for the term itself. All
-that follows reads and shuffles digests; the column of terms is read only for terms
-common enough to be kept. If the smallest and the largest term of a digest differ,
-two terms collide there, and these are counted apart by their text. Texts of terms
-are joined back to the rows that name one.
+Most terms of a corpus are rare, and rare terms are left out. A first pass over the
+texts therefore counts, in how many documents of a language each term stands, with
+the term as a 64-bit digest; nothing else is shuffled. The digests of common terms
+are marked in a bitmap of fixed size, which every task gets. The second pass counts
+by source, and only what is marked. The terms' texts go another way, once for each
+task, to find the smallest and the largest text of each digest. If these differ, terms
+collide there, and a third pass counts them apart by their text. Texts are joined
+back only to the rows that name a term.
 
 A term is a run of ASCII letters, with A-Z lower-cased, and non-ASCII characters.
 """
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +35,16 @@ SHARE_UNIT = 1_000_000_000
 SMOOTHING = 5
 
 # Bytes of text that are counted at once, and cells of one block of shares.
-COUNTED_BYTES = 1 << 22
+COUNTED_BYTES = 1 << 20
 BLOCK_CELLS = 1 << 20
+# Bits of the bitmap of common terms (8 MB). The more terms, the more rare ones slip through to be dropped later.
+MARKS = 1 << 26
 
 # Letters a-z, after lower-casing, and everything beyond ASCII.
 LETTERS = np.zeros(256, bool)
 LETTERS[0x61:0x7B] = LETTERS[0x80:] = True
 
+# Rows with a source are counts, with the term's text only where digests collide. The others give the text of a digest.
 COUNTS = "lang string, source string, digest long, term string, n long, documents long"
 
 
@@ -80,37 +86,116 @@ def _count_slice(data: np.ndarray, offsets: np.ndarray, group: np.ndarray, mask:
     return data, own[one], digest[one], starts[one], ends[one], count, texts
 
 
-def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The strings between ``starts`` and ``ends``."""
-    limits = np.append(0, np.cumsum(ends - starts))
-    inside = np.arange(limits[-1]) - np.repeat(limits[:-1], ends - starts)
-    joined = data[np.repeat(starts, ends - starts) + inside]
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(limits.astype(np.int32)), pa.py_buffer(joined))
+def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts between ``starts`` and ``ends`` one after the other, and their sizes."""
+    sizes = ends - starts
+    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return data[np.repeat(starts, sizes) + inside], sizes
 
 
-def _count_terms(mask: int):
+def _strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    limits = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(limits), pa.py_buffer(data))
+
+
+def _firsts(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal rows of ``keys`` together, and where in it each of these groups begins."""
+    order = np.lexsort(keys)
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)
+    return order, np.flatnonzero(fresh)
+
+
+def _add_up(own: np.ndarray, digest: np.ndarray, *counts: np.ndarray):
+    """The sums of ``counts`` for each group and digest."""
+    order, at = _firsts(digest, own)
+    sums = [np.add.reduceat(c[order], at) if len(at) else c for c in counts]
+    return own[order[at]], digest[order[at]], *sums
+
+
+def _texts_of_digests(lang: np.ndarray, digest: np.ndarray, data: np.ndarray, sizes: np.ndarray):
+    """Rows that name each text of each digest in a language, most of them once: lang, digest, texts and sizes."""
+    order, at = _firsts(digest, lang)
+    first = np.empty(len(order), np.int64)
+    first[order] = np.repeat(order[at], np.diff(np.append(at, len(order))))
+    starts = np.cumsum(sizes) - sizes
+    keep = _unlike(data, starts, sizes, lang, first)
+    keep[order[at]] = True
+    return lang[keep], digest[keep], *_cut(data, starts[keep], (starts + sizes)[keep])
+
+
+def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    column = column.dictionary_encode()
+    return column.indices.to_numpy().astype(np.int64), column.dictionary
+
+
+def _count_documents(mask: int):
+    """lang, digest and the documents that have it, for each batch."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = [batch.column(k).dictionary_encode() for k in ("lang", "source")]
-            lang, source = (x.indices.to_numpy().astype(np.int64) for x in names)
-            width = len(names[1].dictionary)
+            lang, names = _codes(batch.column("lang"))
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for row, data, offsets in text_slices(batch.column("text"), COUNTED_BYTES):
-                group = (lang * width + source)[row : row + len(offsets) - 1]
-                data, own, digest, starts, ends, count, texts = _count_slice(data, offsets, group, mask)
-                # A row without a term names each group, even one without any.
-                every = np.unique(group)
-                missing = pa.nulls(len(every))
-                group = np.append(own, every)
-                columns = [names[0].dictionary.take(pa.array(group // width)), names[1].dictionary.take(pa.array(group % width))]
-                columns += [
-                    pa.concat_arrays([x, missing.cast(x.type)])
-                    for x in (pa.array(digest.view(np.int64)), _spelled(data, starts, ends), pa.array(count), pa.array(texts))
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "digest", "term", "n", "documents"])
+                _, own, digest, _, _, _, texts = _count_slice(data, offsets, lang[row : row + len(offsets) - 1], mask)
+                found.append((own, digest, texts))
+            own, digest, texts = _add_up(*map(np.concatenate, zip(*found)))
+            columns = [names.take(pa.array(own)), pa.array(digest.view(np.int64)), pa.array(texts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "digest", "documents"])
 
     return run
 
 
+def _rows(lang: pa.Array, source: pa.Array | None = None, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    types = {"source": pa.string(), "digest": pa.int64(), "term": pa.string(), "n": pa.int64(), "documents": pa.int64()}
+    columns["source"] = source
+    filled = [pa.nulls(len(lang), t) if columns.get(name) is None else pa.array(columns[name]) for name, t in types.items()]
+    return pa.RecordBatch.from_arrays([lang, *filled], names=["lang", *types])
+
+
+def _count_terms(mask: int, marked: Broadcast, apart: bool = False):
+    """Counts of the marked terms by source; a row without a digest names each source, even one without terms.
+
+    If ``apart``, each text of a digest has its own counts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.frombuffer(marked.value, np.uint8)
+        for batch in batches:
+            (lang, langs), (source, sources) = _codes(batch.column("lang")), _codes(batch.column("source"))
+            group, found, texts = lang * len(sources) + source, [], []
+            names = lambda own: (langs.take(pa.array(own // len(sources))), sources.take(pa.array(own % len(sources))))
+            for row, data, offsets in text_slices(batch.column("text"), COUNTED_BYTES):
+                data, *counts = _count_slice(data, offsets, group[row : row + len(offsets) - 1], mask)
+                place = (counts[1] % np.uint64(MARKS)).astype(np.int64)
+                common = (marks[place >> 3] >> (place & 7) & 1).astype(bool)
+                own, digest, starts, ends, n, documents = (x[common] for x in counts)
+                cut = _cut(data, starts, ends)
+                if apart:
+                    yield _rows(*names(own), digest=digest.view(np.int64), term=_strings(*cut), n=n, documents=documents)
+                else:
+                    found.append((own, digest, n, documents))
+                    texts.append(_texts_of_digests(own // len(sources), digest, *cut))
+            if found:
+                own, digest, n, documents = _add_up(*map(np.concatenate, zip(*found)))
+                yield _rows(*names(own), digest=digest.view(np.int64), n=n, documents=documents)
+                own, digest, *cut = _texts_of_digests(*map(np.concatenate, zip(*texts)))
+                yield _rows(langs.take(pa.array(own)), digest=digest.view(np.int64), term=_strings(*cut))
+            yield _rows(*names(np.unique(group)))
+
+    return run
+
+
+def _marks(common: DataFrame) -> bytes:
+    """A bitmap with the digests of ``common``, modulo MARKS; it reaches the driver in pieces of 4 KB, packed by Spark."""
+    place = F.expr(f"1 + pmod(digest, {MARKS})")
+    pieces = common.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = bytearray(MARKS // 8)
+    for piece, bits in pieces.collect():
+        marks[(piece - 1) * len(bits) : piece * len(bits)] = bits
+    return bytes(marks)
+
+
 def _share(n: Column | str, total: str, terms: str) -> Column:
     """1 + the smoothed share of ``n``, in billionths, rounded down."""
     return F.expr(f"1 + cast({n} + {SMOOTHING} as decimal(28, 0)) * {SHARE_UNIT} div ({total} + {SMOOTHING} * {terms})")
@@ -132,20 +217,35 @@ def _distances(key: tuple, shares: pa.Table, sources: pa.Table) -> pa.Table:
 class _Audit:
     def __init__(self, documents: DataFrame, least: int, digest_bits: int):
         self.spark, self.folder = documents.sparkSession, run_dir(documents.sparkSession, "source_divergence")
-        rows = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-        counted = self.stored(rows.mapInArrow(_count_terms((1 << digest_bits) - 1), COUNTS), "counted")
-        common = counted.where("digest is not null").groupBy("lang", "digest").agg(F.sum("documents").alias("documents"))
-        common = self.stored(common.where(F.col("documents") >= least).select("lang", "digest"), "common")
-        counted_common = counted.join(common, ["lang", "digest"])
-        self.spelled = self.stored(counted_common.groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "spelled")
-
-        split = F.when(F.col("low") != F.col("high"), F.col("term"))
-        rows = counted.join(self.spelled, ["lang", "digest"]).withColumn("split", split)
-        rows = rows.groupBy("lang", "source", "digest", "split").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-        self.rows = self.stored(rows, "rows")
-        terms = self.rows.groupBy("lang", "digest", "split").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
-        self.terms = self.stored(terms.where(F.col("documents") >= least).drop("documents"), "terms")
-        self.kept = self.stored(self.with_term(self.rows.drop("documents"), self.terms), "kept")
+        texts = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
+        mask = (1 << digest_bits) - 1
+        common = texts.select("lang", "text").mapInArrow(_count_documents(mask), "lang string, digest long, documents long")
+        common = common.groupBy("lang", "digest").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least)
+        marked = self.spark.sparkContext.broadcast(_marks(common))
+        counted = self.stored(texts.mapInArrow(_count_terms(mask, marked), COUNTS), "counted")
+
+        sums = [F.sum(c).alias(c) for c in ("n", "documents")]
+        rows = counted.where("digest is not null and source is not null").groupBy("lang", "source", "digest").agg(*sums)
+        rows = self.stored(rows, "rows")
+        by_digest = self.stored(rows.groupBy("lang", "digest").agg(*sums).where(F.col("documents") >= least), "by_digest")
+        spelled = counted.where("source is null").groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
+        self.spelled = self.stored(spelled, "spelled")
+        collided = self.spelled.where("low != high").select("lang", "digest")
+        single = F.lit(None).cast("string").alias("split")
+        totals = by_digest.select("lang", "digest", single, F.col("n").alias("lang_n"))
+        rows = rows.select("lang", "source", "digest", single, "n", "documents")
+        if not collided.isEmpty():
+            # Of a digest with several terms, each is counted by itself.
+            collided = self.stored(collided, "collided")
+            marked = self.spark.sparkContext.broadcast(_marks(collided))
+            apart = texts.mapInArrow(_count_terms(mask, marked, apart=True), COUNTS).join(collided, ["lang", "digest"])
+            apart = self.stored(apart.groupBy("lang", "source", "digest", F.col("term").alias("split")).agg(*sums), "apart")
+            exact = apart.groupBy("lang", "digest", "split").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
+            exact = exact.where(F.col("documents") >= least).drop("documents")
+            totals = totals.join(collided, ["lang", "digest"], "left_anti").unionByName(exact)
+            rows = rows.join(collided, ["lang", "digest"], "left_anti").unionByName(apart)
+        self.terms = self.stored(totals, "terms")
+        self.kept = self.stored(self.with_term(rows.drop("documents"), self.terms), "kept")
 
         langs = self.terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
         totals = self.kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -181,7 +281,7 @@ class _Audit:
 
     def telling_terms(self, top: int) -> DataFrame:
         """lang, source, item (a term) and value, for the terms whose share in a source exceeds that in its language the most."""
-        rows = self.with_term(self.kept.drop("lang_n"), self.terms).join(self.sources, ["lang", "source"])
+        rows = self.kept.join(self.sources, ["lang", "source"])
         rows = rows.withColumn("value", _share("n", "total", "terms") - _share("lang_n", "lang_total", "terms")).where("n > 0 and value > 0")
         # Texts decide ties, so all terms that tie with the last one are looked up.
         place = F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))
