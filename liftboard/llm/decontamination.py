@@ -148,7 +148,11 @@ def _intersect(windows: pa.Table, segment: pa.Table, slop: int) -> pa.Table:
     at, home, item, item_from, length = (x[order] for x in (at, home, item, item_from, length))
     line = np.stack([home, item, at - item_from]) if len(at) else np.zeros((3, 0), int)
     new = np.ones(len(at), bool)
-    new[1:] = (line[:, 1:] != line[:, :-1]).any(axis=0) | (at[1:] > at[:-1] + length[:-1])
+    new[1:] = (line[:, 1:] != line[:, :-1]).any(axis=0)
+    # How far the windows of a line have reached; items that share an id have windows of different lengths.
+    number = np.cumsum(new) << 40
+    reached = np.maximum.accumulate(number + at + length) - number
+    new[1:] |= at[1:] > reached[:-1]
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(at)) - 1 if len(heads) else heads
     start = first[home[heads]]
@@ -157,7 +161,7 @@ def _intersect(windows: pa.Table, segment: pa.Table, slop: int) -> pa.Table:
             "doc": pa.array(np.asarray(docs["doc"])[home[heads]], pa.int64()),
             "item_id": items.dictionary.take(pa.array(item[heads], mask=item[heads] < 0)).cast(pa.string()),
             "doc_from": pa.array((at[heads] - start), pa.int32()),
-            "doc_to": pa.array((at[tails] + length[tails] - start), pa.int32()),
+            "doc_to": pa.array((reached[tails] - start), pa.int32()),
             "item_from": pa.array(item_from[heads], pa.int32()),
         }
     )

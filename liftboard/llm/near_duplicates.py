@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftboard.llm.other_columns import with_texts_only
 from liftboard.llm.words import NOT_SPACE, mix, shingle_hashes, word_hashes
 from liftboard.session import run_dir, table_path
 
@@ -345,8 +346,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each near-duplicate group, that of the smallest doc_id.
 
-    Texts without words all stay. Of rows with equal id and text one stays.
+    Texts without words all stay. Of rows with equal id and text one stays. Other
+    columns may have any names.
     """
+    return with_texts_only(documents, lambda rows: _first_of_each_group(rows, size, percent))
+
+
+def _first_of_each_group(documents: DataFrame, size: int, percent: int) -> DataFrame:
     rows = _grouped(documents, size, percent)
     by_row = rows.groupBy("doc_id", "text_key").agg(
         F.min("component").alias("component"), F.max("n").alias("n"), F.count(F.lit(1)).alias("copies")

@@ -118,7 +118,10 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES) ->
 
 
 def mask_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: str = "*") -> DataFrame:
-    """``documents`` with every character of a secret replaced by ``mask``; lengths stay the same."""
+    """``documents`` with every character of a secret replaced by ``mask``; lengths stay the same.
+
+    Null and empty texts, repeated rows and all other columns stay as they are.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(rules)
@@ -126,8 +129,14 @@ def mask_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES, ma
             at = batch.schema.get_field_index("text")
             texts = batch.column(at).to_pylist()
             for row, spans in enumerate(scanner.spans(batch.column(at))):
-                for _, start, end in spans:
-                    texts[row] = texts[row][:start] + mask * (end - start) + texts[row][end:]
+                text, pieces, at_char = texts[row], [], 0
+                for start, end in sorted((start, end) for _, start, end in spans):
+                    start = max(start, at_char)
+                    if end > start:
+                        pieces += [text[at_char:start], mask * (end - start)]
+                        at_char = end
+                if pieces:
+                    texts[row] = "".join([*pieces, text[at_char:]])
             yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
 
     return documents.mapInArrow(scan, documents.schema)

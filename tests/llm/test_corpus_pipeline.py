@@ -11,7 +11,8 @@ import corpus_pipeline as P
 from liftboard.llm.bpe import VOCABULARY, decode
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+# The last columns have names that the stages use themselves.
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, hit string, tail_probability string, _text_key string, _id string"
 
 
 def words(seed, n=60):
@@ -25,7 +26,7 @@ def folder(spark, tmp_path_factory):
     clean = {k: words(k) for k in range(1, 40)}
     special = {100: clean[1] + " end", 101: words(50) + " " + words(99, 12), 102: words(51) + " password = abcdefabcdef12", 103: None}
     poor = {k: "BUY NOW!!! " * 30 + words(k, 5).upper() for k in range(200, 230)}
-    rows = [(k, t, "en", None, len(t or "")) for k, t in {**clean, **special, **poor}.items()]
+    rows = [(k, t, "en", None, len(t or ""), "a", "b", "c", "d") for k, t in {**clean, **special, **poor}.items()]
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
     labels = [(k, int(k < 200), 0) for k in [*clean, *poor]]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
@@ -43,6 +44,7 @@ def test_stages_take_effect_and_keep_clean_documents(spark, folder, tmp_path):
         out.write.parquet(f"{tmp_path}/{number}")
         docs, left = spark.read.parquet(f"{tmp_path}/{number}"), left - lost
         assert {r.doc_id for r in docs.collect()} == left
+        assert {tuple(r)[5:] for r in docs.collect()} == {("a", "b", "c", "d")}
     assert docs.where("doc_id = 102").first().text == words(51) + " " + "*" * 25
     tokens = P.tokenize(spark, docs, folder)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

@@ -60,6 +60,14 @@ def test_matches_plain_search(spark):
     assert scanned(spark, DOCUMENTS, ITEMS) == plain(DOCUMENTS, ITEMS)
 
 
+@pytest.mark.parametrize("item_id", [7, None])
+def test_items_of_one_id_reach_as_far_as_the_longest(spark, item_id):
+    words = "one two three four five six seven eight nine ten"
+    items = [(item_id, words), (item_id, "one two"), (item_id, "three")]
+    assert scanned(spark, [(1, words)], items) == plain([(1, words)], items)
+    assert plain([(1, words)], items)[0][2] == 10
+
+
 def test_shorter_windows_and_small_segments(spark, monkeypatch):
     assert scanned(spark, DOCUMENTS, ITEMS, size=3) == plain(DOCUMENTS, ITEMS, 3)
 
