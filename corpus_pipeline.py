@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame that is written as
 Parquet and read again as the next one's ``docs``; ``folder`` has the side tables.
-All stages but the last return the columns of documents:
+All stages but the last return the columns of documents, whatever else these are
+called. Null texts are judged like empty ones; of repeated rows the second stage keeps
+one. The stages are:
 
 1. quality classifier: documents that are likelier poor than not go;
 2. n-gram Jaccard join: one document of each near-duplicate group stays;
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from liftboard.llm.bpe import VOCABULARY, encode
 from liftboard.llm.decontamination import scan_for_items
 from liftboard.llm.near_duplicates import drop_near_duplicates
+from liftboard.llm.other_columns import with_texts_only
 from liftboard.llm.quality import with_quality
 from liftboard.llm.secrets import mask_secrets
 from liftboard.session import run_dir, table_path
@@ -28,8 +31,8 @@ from liftboard.session import run_dir, table_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose grade is above the lowest with a probability of at least one half."""
-    scored = with_quality(docs, spark.read.parquet(table_path(folder, "labels")))
-    return scored.where("tail_probability >= 0.5").select(docs.columns)
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    return with_texts_only(docs, lambda rows: with_quality(rows, labels).where("tail_probability >= 0.5"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +44,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents without ten consecutive words of a benchmark item, or all words of a shorter one."""
     found = scan_for_items(docs, spark.read.parquet(table_path(folder, "benchmark"))).where("n_hit > 0")
     # Equal texts are contaminated alike, so the text's hash alone says which rows go.
-    hits = found.select(F.col("text_key").alias("_hit")).distinct()
-    return docs.join(hits, F.xxhash64(docs["text"]) == F.col("_hit"), "left_anti")
+    hits = found.select(F.col("text_key").alias("hit")).distinct()
+    return with_texts_only(docs, lambda rows: rows.join(hits, F.xxhash64("text") == F.col("hit"), "left_anti"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
