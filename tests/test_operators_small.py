@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from liftboard.functions import ratio
 from liftboard.operators import attribution as A
 from liftboard.operators import ranking as R
+from liftboard.operators import scoring as Sc
 
 PASSER_COLS = "season int, week int, recent_team string, player_id string, player_display_name string, attempts long"
 
@@ -97,3 +98,25 @@ def test_report_has_one_line_per_passer(spark):
         "1     P0                         +0.30   0.30   0.00     10      60",
         "2     P1                         -0.20  -0.20   0.00     10      60",
     ]
+
+
+# Published results of the method: receivers, highs and lows in yards and touchdowns, and the
+# expected count of four passers, then elevation, depression and net score.
+PUBLISHED = [
+    (19, 6, 5, 1, 3, 3.3642857142857143, 1.634819532908705, 0.5944798301486199, 1.0403397027600851),
+    (17, 9, 11, 5, 3, 6.354112554112554, 1.5737838942635238, 0.6295135577054094, 0.9442703365581144),
+    (20, 4, 2, 11, 5, 5.711652236652236, 0.5252420623140716, 1.4006454995041908, -0.8754034371901193),
+    (16, 5, 4, 10, 8, 4.528113553113553, 0.9937913321333955, 1.987582664266791, -0.9937913321333955),
+]
+
+
+def test_scores_equal_published_ones(spark):
+    totals = spark.createDataFrame(
+        [(str(k), "", *r[:5], 1.0, r[5]) for k, r in enumerate(PUBLISHED)],
+        "qb_id string, qb_name string, qualifying_receivers long, ypg_highs long, tdpg_highs long, ypg_lows long, tdpg_lows long, "
+        "expected_equal double, expected_seasons double",
+    )
+    starts = spark.createDataFrame([("0", 52)], "qb_id string, career_starts long")
+    for row in Sc.score_passers(totals, starts).collect():
+        want = PUBLISHED[int(row.qb_id)][6:]
+        assert all(abs(a - b) < 1e-9 for a, b in zip((row.elev_blended, row.depr_blended, row.net_blended), want))
