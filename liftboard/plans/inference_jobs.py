@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftboard.operators import eras as E
 from liftboard.operators import fixed_effects as Fe
 from liftboard.operators import inference as I
+from liftboard.operators import significance as Si
 from liftboard.operators import switches as Sw
 from liftboard.plans.leaderboard_jobs import analysis
 
@@ -31,3 +32,9 @@ def passer_era_splits(spark: SparkSession, folder: str) -> DataFrame:
 def passer_receiver_fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
     """What each passer adds to receivers' era-adjusted rates, net of receiver and season effects."""
     return Fe.passer_fixed_effects(analysis(spark, folder).qualifying)
+
+
+def passer_lift_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each leaderboard passer's career highs and lows are by chance, corrected for testing all passers."""
+    a = analysis(spark, folder)
+    return Si.lift_significance(a.board, a.pairs)

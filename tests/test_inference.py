@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, duck
 from liftboard.operators.fixed_effects import passer_fixed_effects
+from liftboard.operators.significance import TESTS, at_least, correct_for_many
 from liftboard.operators.switches import switch_effects
 from liftboard.plans import inference_jobs as IJ
 from liftboard.plans.analysis import analyze
@@ -101,3 +104,40 @@ def test_reliability_of_each_minimum(spark):
         assert (got[m].qbs, got[m].pairs) == (qbs, pairs)
         known = reliability is not None and not np.isnan(reliability)
         assert (got[m].reliability is not None) == known and (not known or abs(got[m].reliability - reliability) < 1e-9)
+
+
+def test_chance_of_as_many_events():
+    chances = [0.5, 0.1, 1.0, 0.3]
+    for k, got in enumerate(at_least(np.array(chances))):
+        ways = (w for w in itertools.product((0, 1), repeat=4) if sum(w) >= k)
+        assert math.isclose(got, sum(math.prod(p if x else 1 - p for x, p in zip(w, chances)) for w in ways))
+
+
+def corrected(ps):
+    return [min(p * len(ps) / sum(x <= p for x in ps) for p in ps if p >= own) for own in ps]
+
+
+def test_correction_over_many_partitions(spark):
+    # Made-up probabilities, many of them equal.
+    rows = [(k, "ab"[k % 2], (k * 37 % 60) / 61 ** (1 + k % 3)) for k in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.id: r.q for r in correct_for_many(spark.createDataFrame(rows, "id int, test string, p double"), "test", "p").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for test in "ab":
+        own = [r for r in rows if r[1] == test]
+        assert np.allclose([got[r[0]] for r in own], corrected([r[2] for r in own]), rtol=1e-12)
+
+
+def test_significance_of_the_leaderboard(spark):
+    folder = data_dir("sf0.01")
+    a, got = analysis(spark, folder), IJ.passer_lift_significance(spark, folder).collect()
+    pairs = {}
+    for r in a.pairs.collect():
+        pairs.setdefault((r.qb_id, r.qb_name), []).append(r)
+    assert {(r.qb_id, r.qb_name, r.net_blended) for r in got} == {(r.qb_id, r.qb_name, r.net_blended) for r in a.board.collect()}
+    for test, flag in TESTS.items():
+        ps = [at_least(np.array([x.expected_share_seasons for x in own]))[sum(x[flag] for x in own)] for own in (pairs[r.qb_id, r.qb_name] for r in got)]
+        assert np.allclose([r[f"{test}_p"] for r in got], ps) and np.allclose([r[f"{test}_q"] for r in got], corrected(ps))
+        assert all(r[f"{test}_p"] <= r[f"{test}_q"] <= 1 for r in got)
