@@ -296,11 +296,11 @@ def rows_near(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
 
 
 class _Join:
-    """One run of the join; what it has found so far lies in ``folder``."""
+    """One run of the join; what it has found so far lies in the new folder ``folder``."""
 
-    def __init__(self, documents: DataFrame, size: int, percent: int):
+    def __init__(self, documents: DataFrame, size: int, percent: int, folder: str):
         self.spark, self.size, self.percent = documents.sparkSession, size, percent
-        self.folder = run_dir(self.spark, "near_duplicates")
+        self.folder = folder
         self.documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
         self.frequent = self.spark.sparkContext.broadcast(frequent_words(documents))
         self.sets = self.stored(self.documents.mapInArrow(self._find_sets(), SETS), "sets")
@@ -401,11 +401,20 @@ class _Join:
 
 
 def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, text_key, n (shingles) and component of every document; component is null for texts without words."""
-    join = _Join(documents, size, percent)
+    """doc_id, text_key, n (shingles) and component of every document; component is null for texts without words.
+
+    The result is stored, and the tables of the steps before it are removed.
+    """
+    spark = documents.sparkSession
+    folder = run_dir(spark, "near_duplicates")
+    steps, groups = (os.path.join(folder, name) for name in ("steps", "groups"))
+    join = _Join(documents, size, percent, steps)
     found = join.components().withColumnRenamed("node", "set_key")
     rows = join.sets.select("doc_id", "text_key", "set_key", "n").join(found, "set_key", "left")
-    return rows.withColumn("component", F.coalesce("component", "set_key"))
+    rows.select("doc_id", "text_key", "n", F.coalesce("component", "set_key").alias("component")).write.parquet(groups)
+    done = spark._jvm.org.apache.hadoop.fs.Path(steps)
+    done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
+    return spark.read.parquet(groups)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -102,6 +102,26 @@ def test_unlike_texts_without_an_id_or_with_the_same_one_stay(spark):
     assert sorted((r.doc_id or 0, r.text.lower().split()) for r in kept) == sorted((i or 0, t.split()) for i, t in rows[:4])
 
 
+def test_only_the_groups_stay_stored(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(N, "run_dir", lambda spark, job: str(tmp_path))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f"), (3, "g")], "doc_id long, text string")
+    got = N.near_duplicates(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 1), (3, 3)]
+    assert os.listdir(tmp_path) == ["groups"]
+
+
+def test_parities_never_rule_out_a_similar_set():
+    rng = N.np.random.default_rng(8)
+    for n in (1, 7, 40, 900):
+        shingles = rng.integers(0, 1 << 63, n, N.np.uint64)
+        for lost in range(N.missing(n, 80) + 1):
+            sides = []
+            for part in (shingles, shingles[lost:]):
+                length = int(N.longer_prefix(len(part), 80))
+                sides.append(N.parity_bits(N.np.sort(part)[:length], len(part)))
+            assert N.differences(sides[:1], sides[1:])[0, 0] <= N.most_different(n, n - lost, 80)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert N.near_duplicates(docs).collect() == N.drop_near_duplicates(docs).collect() == []
