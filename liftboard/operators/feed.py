@@ -1,12 +1,14 @@
 """The current view of the feed: re-deliveries collapsed, restatements resolved,
 stat corrections merged.
 
-Copies and aggregates are reduced within each task before they are shuffled, so a
-key that holds a large share of all rows does not meet in one task as a whole.
+All steps need the rows of a player-week together. The feed is therefore shuffled
+once, by the key of the corrections, and sorted once; each later step finds its rows
+in place, because the keys begin alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +16,11 @@ from pyspark.sql import functions as F
 
 from liftboard import schema as S
 
-# A player-week version: rows with equal values here are loads of the same row.
-VERSION_KEY = [
-    "season", "season_type", "week", "recent_team", "player_id", "player_display_name", "position",
-]
-
 # A correction addresses every row of this key.
-CORRECTION_KEY = ["season", "season_type", "week", "recent_team", "player_id"]
+CORRECTION_KEY = ["season", "week", "season_type", "recent_team", "player_id"]
+
+# A player-week version: rows with equal values here are loads of the same row.
+VERSION_KEY = [*CORRECTION_KEY, "player_display_name", "position"]
 
 # Measures a correction replaces.
 CORRECTED_MEASURES = ["attempts", "receptions", "targets", "receiving_yards", "receiving_tds"]
@@ -30,20 +30,33 @@ def all_present(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def latest_player_weeks(feed: DataFrame) -> DataFrame:
+def number_copies(feed: DataFrame, place: Sequence[str] = CORRECTION_KEY) -> DataFrame:
+    """The feed with a number ``_copy`` for each row, from 1, among the rows that equal it.
+
+    Rows come out sorted by VERSION_KEY, and dealt out by the columns ``place``. These
+    must be equal for all rows of a player-week.
+    """
+    measures = [c for c in S.PLAYER_WEEKS_COLUMNS if c not in VERSION_KEY]
+    equal = Window.partitionBy(*_version(place), *measures).orderBy("ingested_at")
+    return feed.repartition(*place).withColumn("_copy", F.row_number().over(equal))
+
+
+def _version(place: Sequence[str]) -> list[str]:
+    """VERSION_KEY and the columns of ``place``, which tell Spark that rows of a version are together."""
+    return [*VERSION_KEY, *(c for c in place if c not in VERSION_KEY)]
+
+
+def latest_player_weeks(feed: DataFrame, place: Sequence[str] = CORRECTION_KEY) -> DataFrame:
     """Collapse exact copies and keep each version key's latest load.
 
     For keys without a NULL, the rows at the key's latest ``ingested_at``
     stay (several if they differ); rows with a NULL key part all stay. The
-    result is idempotent and independent of row order.
-
-    Copies are collapsed before the shuffle, so what is left of a key is its few
-    different versions. Rows with a NULL key part are spread by all their columns.
+    result is idempotent and independent of row order. For ``place`` see
+    ``number_copies``.
     """
-    distinct = feed.select(*S.PLAYER_WEEKS_COLUMNS).distinct()
-    alone = F.when(~all_present(VERSION_KEY), F.xxhash64(*S.PLAYER_WEEKS_COLUMNS))
-    latest = F.max("ingested_at").over(Window.partitionBy(*VERSION_KEY, alone))
-    current = distinct.withColumn("_latest", latest).where(F.col("ingested_at").eqNullSafe(F.col("_latest")))
+    distinct = number_copies(feed, place).where("_copy = 1")
+    rows = distinct.withColumn("_latest", F.max("ingested_at").over(Window.partitionBy(*_version(place))))
+    current = rows.where(~all_present(VERSION_KEY) | F.col("ingested_at").eqNullSafe(F.col("_latest")))
     return current.select(*S.PLAYER_WEEKS_COLUMNS)
 
 
@@ -71,48 +84,29 @@ def apply_stat_corrections(current: DataFrame, corrections: DataFrame) -> DataFr
     current row of the key. 'update' and 'insert' replace the five measures
     of all rows of the key; 'void' removes them; 'update' or 'insert' on a key
     with no row adds one, loaded at the correction's time.
+
+    One full join does it all: rows without a correction, corrected rows and
+    corrections without a row.
     """
-    win = winning_corrections(corrections)
-    loaded = (
-        current.where(all_present(CORRECTION_KEY))
-        .groupBy(*CORRECTION_KEY)
-        .agg(F.max("ingested_at").alias("_loaded"))
-    )
-    applicable = win.join(loaded, CORRECTION_KEY, "left").where(
-        F.col("_loaded").isNull() | (F.col("corrected_at") > F.col("_loaded"))
-    )
-    c = applicable.select(
-        *CORRECTION_KEY,
-        F.col("correction_id").alias("_cid"),
-        F.col("action").alias("_action"),
-        *[F.col(m).alias(f"_c_{m}") for m in CORRECTED_MEASURES],
-    )
-    merged = current.join(c, CORRECTION_KEY, "left").where(
-        F.col("_action").isNull() | (F.col("_action") != "void")
-    )
-    fixed = merged.select(
-        *[
-            F.when(F.col("_cid").isNotNull(), F.col(f"_c_{n}")).otherwise(F.col(n)).alias(n)
-            if n in CORRECTED_MEASURES
-            else F.col(n)
-            for n in S.PLAYER_WEEKS_COLUMNS
-        ],
-        F.col("_cid").alias("corrected_by"),
-    )
-    added = applicable.where(
-        F.col("_loaded").isNull() & F.col("action").isin("update", "insert")
-    ).select(
-        *[
-            F.col(n)
-            if n in CORRECTION_KEY + ["player_display_name", "position"] + CORRECTED_MEASURES
-            else (F.col("corrected_at") if n == "ingested_at" else F.lit(None))
-            .cast(S.PLAYER_WEEKS[n].dataType)
-            .alias(n)
-            for n in S.PLAYER_WEEKS_COLUMNS
-        ],
-        F.col("correction_id").alias("corrected_by"),
-    )
-    return fixed.unionByName(added)
+    loaded = F.max("ingested_at").over(Window.partitionBy(*CORRECTION_KEY))
+    target = current.withColumn("_loaded", loaded).alias("t")
+    c = winning_corrections(corrections).alias("c")
+    both = target.join(c, [F.col(f"t.{k}") == F.col(f"c.{k}") for k in CORRECTION_KEY], "full")
+    # Keys of corrections are complete, so a missing season tells which side has no row.
+    added = F.col("t.season").isNull() & F.col("c.season").isNotNull()
+    later = F.col("t._loaded").isNull() | (F.col("c.corrected_at") > F.col("t._loaded"))
+    applies = F.coalesce(F.col("c.season").isNotNull() & later, F.lit(False))
+    stays = F.when(added, F.col("c.action").isin("update", "insert")).otherwise(~applies | ~F.col("c.action").eqNullSafe("void"))
+
+    def value(name: str) -> Column:
+        old = F.col(f"t.{name}")
+        if name in CORRECTED_MEASURES:
+            return F.when(applies, F.col(f"c.{name}")).otherwise(old)
+        if name in VERSION_KEY:
+            return F.when(added, F.col(f"c.{name}")).otherwise(old)
+        return F.when(added, F.col("c.corrected_at")).otherwise(old) if name == "ingested_at" else old
+
+    return both.where(stays).select(*(value(n).alias(n) for n in S.PLAYER_WEEKS_COLUMNS), F.when(applies, F.col("c.correction_id")).alias("corrected_by"))
 
 
 def restated_rows(feed: DataFrame) -> DataFrame:
