@@ -42,14 +42,9 @@ def latest_player_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrected_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest view with the corrections feed merged in.
-
-    The merge reads the latest view several times, so that is stored first.
-    """
+    """The latest view with the corrections feed merged in."""
     corrections = read_stat_corrections(spark, table_path(folder, "stat_corrections"))
-    path = os.path.join(run_dir(spark, "corrected_feed"), "latest")
-    latest_player_weeks(spark, folder).write.parquet(path)
-    return Fd.apply_stat_corrections(read_player_weeks(spark, path), corrections)
+    return Fd.apply_stat_corrections(latest_player_weeks(spark, folder), corrections)
 
 
 def write_corrected_feed(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -46,3 +46,7 @@ def test_latest_view_shuffles_the_feed_once(feed):
     latest = Fd.latest_player_weeks(feed)
     assert shuffles(latest) == 1
     assert sorted((r.player_id, r.receiving_yards) for r in latest.collect()) == [("q", 0.0), ("r", 2.0)]
+
+
+def test_corrections_are_merged_without_another_shuffle_of_the_feed(spark, folder):
+    assert shuffles(FJ.corrected_feed(spark, folder)) == 2  # the feed and the corrections
