@@ -50,3 +50,7 @@ def test_latest_view_shuffles_the_feed_once(feed):
 
 def test_corrections_are_merged_without_another_shuffle_of_the_feed(spark, folder):
     assert shuffles(FJ.corrected_feed(spark, folder)) == 2  # the feed and the corrections
+
+
+def test_corrected_baseline_adds_only_the_shuffle_of_its_sums(spark, folder):
+    assert shuffles(FJ.corrected_season_baseline(spark, folder)) == 3
