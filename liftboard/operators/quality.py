@@ -14,7 +14,7 @@ from liftboard import schema as S
 from liftboard.config import PLACEHOLDER_ID
 from liftboard.functions import normalize_name
 from liftboard.operators.attribution import TEAM_WEEK
-from liftboard.operators.feed import CORRECTION_KEY, all_present
+from liftboard.operators.feed import CORRECTION_KEY, all_present, number_copies
 
 # Valid values of the feed's coded columns (exact strings).
 POSITIONS = ("QB", "RB", "WR", "TE", "FB", "K")
@@ -158,39 +158,21 @@ def split_by_quality(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def weekly_quality_summary(feed: DataFrame) -> DataFrame:
     """Per season: rows, NULL and NaN counts, placeholder ids, repeated copies, restated keys.
 
-    One grouping over all 20 columns (partially aggregated, so exact copies
-    collapse on the map side) feeds both the row counts and the restated-key
-    count.
+    The rows of a player-week are brought together once, which shows copies and
+    restatements alike; what is left to add up is one row for each player-week.
     """
-    distinct = feed.groupBy(*S.PLAYER_WEEKS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = F.col("_copies")
-
-    def rows_where(cond):
-        return F.sum(F.when(cond, copies).otherwise(0)).cast("long")
-
-    counts = distinct.groupBy("season").agg(
-        F.sum(copies).cast("long").alias("rows"),
-        rows_where(F.col("player_id").isNull()).alias("null_player_id"),
-        rows_where(F.col("recent_team").isNull()).alias("null_team"),
-        rows_where(F.col("player_display_name").isNull()).alias("null_name"),
-        rows_where(F.col("position").isNull()).alias("null_position"),
-        rows_where(F.isnan("receiving_yards")).alias("nan_yards"),
-        rows_where(F.col("player_id") == PLACEHOLDER_ID).alias("placeholder_rows"),
-        (F.sum(copies) - F.count(F.lit(1))).cast("long").alias("repeated_copies"),
-    )
-    restated = (
-        distinct.where(all_present(CORRECTION_KEY))
-        .groupBy(*CORRECTION_KEY)
-        .agg(F.count_distinct("ingested_at").alias("_versions"))
-        .where(F.col("_versions") > 1)
-        .groupBy("season")
-        .agg(F.count(F.lit(1)).alias("restated_keys"))
-    )
-    return (
-        counts.join(restated, "season", "left")
-        .withColumn("restated_keys", F.coalesce("restated_keys", F.lit(0)).cast("long"))
-        .select(
-            "season", "rows", "null_player_id", "null_team", "null_name", "null_position",
-            "nan_yards", "placeholder_rows", "repeated_copies", "restated_keys",
-        )
+    counts = {
+        "rows": F.lit(True),
+        "null_player_id": F.col("player_id").isNull(),
+        "null_team": F.col("recent_team").isNull(),
+        "null_name": F.col("player_display_name").isNull(),
+        "null_position": F.col("position").isNull(),
+        "nan_yards": F.isnan("receiving_yards"),
+        "placeholder_rows": F.col("player_id") == PLACEHOLDER_ID,
+        "repeated_copies": F.col("_copy") > 1,
+    }
+    restated = all_present(CORRECTION_KEY) & (F.min("ingested_at") < F.max("ingested_at"))
+    player_weeks = number_copies(feed).groupBy(*CORRECTION_KEY).agg(
+        *(F.count_if(rule).alias(name) for name, rule in counts.items()), F.when(restated, 1).otherwise(0).alias("restated_keys")
     )
+    return player_weeks.groupBy("season").agg(*(F.sum(name).cast("long").alias(name) for name in [*counts, "restated_keys"]))

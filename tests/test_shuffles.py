@@ -54,3 +54,9 @@ def test_corrections_are_merged_without_another_shuffle_of_the_feed(spark, folde
 
 def test_corrected_baseline_adds_only_the_shuffle_of_its_sums(spark, folder):
     assert shuffles(FJ.corrected_season_baseline(spark, folder)) == 3
+
+
+def test_quality_summary_shuffles_the_feed_once(feed):
+    summary = Qa.weekly_quality_summary(feed)
+    assert shuffles(summary) == 2  # the feed and the sums
+    assert [r[:] for r in summary.select("rows", "repeated_copies", "restated_keys").collect()] == [(4, 1, 1)]
