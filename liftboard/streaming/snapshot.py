@@ -7,15 +7,20 @@ order-free: late rows land in old weeks correctly.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftboard import schema as S
 from liftboard.operators.feed import latest_player_weeks
 from liftboard.streaming.feed import feed_stream, progress_dir, run
 from liftboard.streaming.versions import VersionedTable
 
+# So many parts of weeks for each task even out their sizes.
+PARTS_PER_TASK = 4
+
 
 def snapshot_table(table: str) -> VersionedTable:
     return VersionedTable(table, S.PLAYER_WEEKS, ["season", "week"])
@@ -27,11 +32,17 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table: VersionedTable) -> None:
-    """Merge one batch of loads into the weeks that it touches."""
-    batch = batch.select(*S.PLAYER_WEEKS_COLUMNS)
+    """Merge one batch of loads into the weeks that it touches.
+
+    The rows are shuffled once, for the merge and for the files of each week alike. With
+    fewer weeks than tasks, a week is dealt out to several.
+    """
+    spark, batch = batch.sparkSession, batch.select(*S.PLAYER_WEEKS_COLUMNS)
     touched = table.places(batch)
-    merged = latest_player_weeks(table.read(batch.sparkSession, touched).unionByName(batch))
-    table.replace(merged.hint("rebalance", *table.keys), touched, batch_id)
+    parts = math.ceil(PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")) / max(1, len(touched)))
+    rows = table.read(spark, touched).unionByName(batch)
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("recent_team", "player_id"), F.lit(parts)))
+    table.replace(latest_player_weeks(rows, [*table.keys, "_part"]), touched, batch_id)
 
 
 def start_snapshot(

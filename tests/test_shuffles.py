@@ -60,3 +60,10 @@ def test_quality_summary_shuffles_the_feed_once(feed):
     summary = Qa.weekly_quality_summary(feed)
     assert shuffles(summary) == 2  # the feed and the sums
     assert [r[:] for r in summary.select("rows", "repeated_copies", "restated_keys").collect()] == [(4, 1, 1)]
+
+
+def test_snapshot_writes_weeks_from_the_shuffle_of_the_merge(feed, tmp_path, monkeypatch):
+    merged = []
+    monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, places, batch_id: merged.append(rows))
+    snapshot.upsert_batch(feed, 0, snapshot.snapshot_table(str(tmp_path / "table")))
+    assert shuffles(merged[0]) == 1
