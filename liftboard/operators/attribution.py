@@ -57,14 +57,15 @@ def career_starts(primary: DataFrame) -> DataFrame:
 def attribute_to_primary(receivers: DataFrame, primary: DataFrame) -> DataFrame:
     """Credit each receiver row to its team-week's primary passer.
 
-    Inner equi-join on the team-week: rows with a null key part, or of a
-    team-week without a passer, drop out; repeats stay. ``primary`` comes out
-    of a grouping on the same keys, so its side is already partitioned for
-    the join.
+    Rows with a null key part, or of a team-week without a passer, drop out;
+    repeats stay. The join is by team and season, with the season's passers by
+    week as a map. It is a merge join at any size, so that all weeks of a receiver
+    with a team come together, and stints are summed up before they are shuffled.
     """
-    return receivers.join(primary, TEAM_WEEK, "inner").select(
-        *S.WEEKLY_COLUMNS, "qb_id", "qb_name"
-    )
+    week = F.struct("week", F.struct("qb_id", "qb_name"))
+    passers = primary.groupBy("season", "recent_team").agg(F.map_from_entries(F.collect_list(week)).alias("_passers"))
+    credited = receivers.join(passers.hint("merge"), ["season", "recent_team"]).withColumn("_qb", F.try_element_at("_passers", "week"))
+    return credited.where("_qb is not null").select(*S.WEEKLY_COLUMNS, "_qb.qb_id", "_qb.qb_name")
 
 
 def build_stints(attributed: DataFrame) -> DataFrame:

@@ -67,3 +67,10 @@ def test_snapshot_writes_weeks_from_the_shuffle_of_the_merge(feed, tmp_path, mon
     monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, places, batch_id: merged.append(rows))
     snapshot.upsert_batch(feed, 0, snapshot.snapshot_table(str(tmp_path / "table")))
     assert shuffles(merged[0]) == 1
+
+
+def test_weeks_of_a_receiver_with_a_team_are_credited_together(feed):
+    passers = feed.where("position = 'QB'")
+    credited = A.attribute_to_primary(feed.where("position = 'WR'"), A.primary_qb(passers))
+    assert re.search(r"SortMergeJoin \[season#\d+, recent_team#\d+\]", plan(credited))
+    assert [r.qb_id for r in credited.collect()] == ["q"] * 3
