@@ -57,7 +57,9 @@ def latest_player_weeks(feed: DataFrame, place: Sequence[str] = CORRECTION_KEY)
     distinct = number_copies(feed, place).where("_copy = 1")
     rows = distinct.withColumn("_latest", F.max("ingested_at").over(Window.partitionBy(*_version(place))))
     current = rows.where(~all_present(VERSION_KEY) | F.col("ingested_at").eqNullSafe(F.col("_latest")))
-    return current.select(*S.PLAYER_WEEKS_COLUMNS)
+    # Copies may differ in the sign of a zero; whichever stays, it shows none.
+    unsigned = {f.name: F.when(F.col(f.name) == 0, 0.0).otherwise(F.col(f.name)) for f in S.PLAYER_WEEKS if f.dataType.typeName() == "double"}
+    return current.withColumns(unsigned).select(*S.PLAYER_WEEKS_COLUMNS)
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftboard import schema as S
 from liftboard.operators import attribution as A
@@ -48,6 +49,11 @@ def test_latest_view_shuffles_the_feed_once(feed):
     assert sorted((r.player_id, r.receiving_yards) for r in latest.collect()) == [("q", 0.0), ("r", 2.0)]
 
 
+def test_latest_view_has_no_negative_zeros(feed):
+    signed = feed.withColumn("receiving_yards", F.lit(-0.0))
+    assert {str(r.receiving_yards) for r in Fd.latest_player_weeks(signed).collect()} == {"0.0"}
+
+
 def test_corrections_are_merged_without_another_shuffle_of_the_feed(spark, folder):
     assert shuffles(FJ.corrected_feed(spark, folder)) == 2  # the feed and the corrections
 
