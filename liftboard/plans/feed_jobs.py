@@ -21,6 +21,7 @@ from liftboard.operators import quality as Qa
 from liftboard.operators import schedule as Sch
 from liftboard.plans.analysis import analyze, passer_rows, receiver_rows
 from liftboard.plans.leaderboard_jobs import analysis, weekly_scan
+from liftboard.plans.stages import stored_analysis
 from liftboard.session import lasting_dir, run_dir, table_path
 from liftboard.sources import (
     read_csv,
@@ -95,14 +96,13 @@ def corrected_season_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def corrected_leaderboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The leaderboard over the corrected current feed.
 
-    Writes the merged table first and reads it back, so the leaderboard's
-    plan starts from a stored table instead of the whole merge lineage, then
-    writes the leaderboard CSV in score order.
+    Writes the merged table first, then its stages that read all rows, so that these
+    are computed once, then the leaderboard CSV in score order.
     """
     base = out or run_dir(spark, "corrected_leaderboard")
-    merged = write_corrected_feed(spark, folder, os.path.join(base, "corrected_feed"))
-    cfg = AnalysisConfig()
-    board = analyze(typed_weekly(merged.drop("corrected_by"), cfg.seasons), cfg).board
+    merged = os.path.join(base, "corrected_feed")
+    write_corrected_feed(spark, folder, merged)
+    board = stored_analysis(spark, merged).board
     path = os.path.join(base, "leaderboard")
     write_ordered_csv(board, path, score_order())
     return read_csv(spark, path, S.BOARD)

@@ -80,3 +80,12 @@ def test_weeks_of_a_receiver_with_a_team_are_credited_together(feed):
     credited = A.attribute_to_primary(feed.where("position = 'WR'"), A.primary_qb(passers))
     assert re.search(r"SortMergeJoin \[season#\d+, recent_team#\d+\]", plan(credited))
     assert [r.qb_id for r in credited.collect()] == ["q"] * 3
+
+
+def test_corrected_leaderboard_reads_the_stored_stints(spark, folder, monkeypatch):
+    boards = []
+    write = FJ.write_ordered_csv
+    monkeypatch.setattr(FJ, "write_ordered_csv", lambda board, *to: (boards.append(board), write(board, *to)))
+    FJ.corrected_leaderboard(spark, folder)
+    files = boards[0].inputFiles()
+    assert files and not [f for f in files if "/corrected_feed/" in f]
