@@ -7,7 +7,7 @@ Parquet reader, only the twelve analysis columns are read, and identical
 sub-plans share their exchanges.
 
 Shuffles, in order: the team-week grouping of passers (small: quarterback
-rows only), the team-week join of receivers to their passer, the stint
+rows only), the join of receivers to their team's passers of the season, the stint
 grouping, the per-receiver profile (two partial aggregations), the cohort
 join, the pair grouping and the passer grouping. The season baseline is
 broadcast; it has one row per season.

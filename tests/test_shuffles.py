@@ -13,6 +13,8 @@ from liftboard.operators import attribution as A
 from liftboard.operators import feed as Fd
 from liftboard.operators import quality as Qa
 from liftboard.plans import feed_jobs as FJ
+from liftboard.plans.analysis import analyze
+from liftboard.sources import typed_weekly
 from liftboard.streaming import snapshot
 from liftboard.streaming.versions import VersionedTable
 
@@ -82,6 +84,11 @@ def test_weeks_of_a_receiver_with_a_team_are_credited_together(feed):
     assert [r.qb_id for r in credited.collect()] == ["q"] * 3
 
 
+def test_stints_are_summed_up_where_a_team_s_weeks_have_met(feed):
+    stints = plan(analyze(typed_weekly(feed)).stints)
+    assert re.search(r"HashAggregate\(keys=\[season#.*partial_count.*\n.*\n(.*\n)?.*\n.*SortMergeJoin \[season#\d+, recent_team#\d+\]", stints)
+
+
 def test_corrected_leaderboard_reads_the_stored_stints(spark, folder, monkeypatch):
     boards = []
     write = FJ.write_ordered_csv
