@@ -5,8 +5,9 @@ passer's, a receiver's and a season's effect, and a stint weighs as much as it h
 games. Receivers are taken out first: within each receiver's few stints, the means
 are subtracted. What is left is one sparse system with an unknown for each passer and
 season, stored as rows (a, b, weight) and solved by conjugate gradients. A step is
-one join and one grouped sum over that table, for both rates at once; only a few
-sums reach the driver.
+one join and one grouped sum over that table, for both rates at once. The table is
+dealt out once and stays in place; the unknowns, which are far fewer, move to it. They
+are never broadcast, so only a few sums reach the driver.
 
 Effects of passers can be compared only if receivers link them, directly or through
 other passers. They are therefore centred within each linked group.
@@ -27,6 +28,8 @@ RATES = {"ypg": "era_adj_ypg", "tdpg": "era_adj_tdpg"}
 TOLERANCE = 1e-9
 # Steps without a smaller error after which the fit counts as failed.
 PATIENCE = 100
+# Parts of the matrix. A step shuffles one sum at most for each unknown and part, so more parts move more data.
+PARTS = 32
 
 
 class _Store:
@@ -74,18 +77,23 @@ def normal_equations(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return matrix, right
 
 
+def deal_out(matrix: DataFrame) -> DataFrame:
+    """The matrix kept on the executors in PARTS parts by ``b``, which joins on ``b`` find in place; the caller frees it."""
+    return matrix.repartition(PARTS, "b").sortWithinPartitions("b").persist()
+
+
 def solve(matrix: DataFrame, right: DataFrame, store: _Store) -> tuple[DataFrame, int]:
     """(a, x_ypg, x_tdpg) with matrix * x = right, and the steps taken; an error tells if it does not get there."""
     size = matrix.where("a = b").select("a", F.greatest("weight", F.lit(1e-12)).alias("d"))
     columns = [c for k in RATES for c in (F.lit(0.0).alias(f"x_{k}"), F.col(k).alias(f"r_{k}"), (F.col(k) / F.col("d")).alias(f"p_{k}"))]
-    state = right.join(size, "a").select("a", "d", *columns)
+    state = right.join(size.hint("merge"), "a").select("a", "d", *columns)
     first, best, best_step, step = {}, math.inf, 0, 0
     while True:
         # With the search direction p, a step needs matrix * p and these sums.
         state = store(state, f"state-{step}")
-        moved = matrix.join(state.select(F.col("a").alias("b"), *(f"p_{k}" for k in RATES)), "b")
+        moved = matrix.join(state.select(F.col("a").alias("b"), *(f"p_{k}" for k in RATES)).hint("merge"), "b")
         moved = moved.groupBy("a").agg(*(F.sum(F.col("weight") * F.col(f"p_{k}")).alias(f"q_{k}") for k in RATES))
-        state = store(state.join(moved, "a"), f"moved-{step}")
+        state = store(state.join(moved.hint("merge"), "a"), f"moved-{step}")
         r, p, q = ({k: F.col(f"{x}_{k}") for k in RATES} for x in "rpq")
         sums = state.agg(*(
             F.sum(e).alias(f"{name}_{k}") for k in RATES
@@ -112,15 +120,15 @@ def solve(matrix: DataFrame, right: DataFrame, store: _Store) -> tuple[DataFrame
 
 def linked_groups(matrix: DataFrame, store: _Store) -> DataFrame:
     """a and linked_group, the first of all passers that shared receivers lead to."""
-    links = store(matrix.where("a like 'passer %' and b like 'passer %'").select("a", "b"), "links")
+    links = matrix.where("a like 'passer %' and b like 'passer %'").select("a", "b")
     groups, turn = links.groupBy("a").agg(F.min("b").alias("g")), 0
     while True:
         groups = store(groups, f"groups-{turn}")
-        near = links.join(groups.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("g").alias("g"))
+        near = links.join(groups.withColumnRenamed("a", "b").hint("merge"), "b").groupBy("a").agg(F.min("g").alias("g"))
         # A group's first passer may have found an earlier one, which halves long ways.
         ahead = near.select(F.col("a").alias("g"), F.col("g").alias("ahead"))
-        after = store(near.join(ahead, "g").select("a", F.least("g", "ahead").alias("g")), f"near-{turn}")
-        if groups.join(after, ["a", "g"], "left_anti").isEmpty():
+        after = store(near.join(ahead.hint("merge"), "g").select("a", F.least("g", "ahead").alias("g")), f"near-{turn}")
+        if groups.join(after.hint("merge"), ["a", "g"], "left_anti").isEmpty():
             return groups.select("a", F.substring("g", len("passer ") + 1, 1 << 30).alias("linked_group"))
         groups, turn = after, turn + 1
 
@@ -134,12 +142,16 @@ def passer_fixed_effects(stints: DataFrame) -> DataFrame:
     store = _Store(stints)
     rows = store(receiver_seasons(stints), "rows")
     matrix, right = normal_equations(rows)
-    matrix = store(matrix, "matrix")
-    effects, steps = solve(matrix, right, store)
+    matrix = deal_out(store(matrix, "matrix"))
+    try:
+        effects, steps = solve(matrix, right, store)
+        groups = linked_groups(matrix, store)
+    finally:
+        matrix.unpersist()
     passers = rows.groupBy("passer").agg(
         F.count(F.lit(1)).alias("receiver_seasons"), F.count_distinct("player_id").alias("receivers"), F.sum("w").cast("long").alias("games")
     )
-    found = passers.withColumnRenamed("passer", "a").join(effects, "a").join(linked_groups(matrix, store), "a")
+    found = passers.withColumnRenamed("passer", "a").join(effects, "a").join(groups, "a")
     centres = found.groupBy("linked_group").agg(*((F.sum(F.col("games") * F.col(f"x_{k}")) / F.sum("games")).alias(f"mean_{k}") for k in RATES))
     return found.join(centres, "linked_group").select(
         F.substring("a", len("passer ") + 1, 1 << 30).alias("qb_id"), "receiver_seasons", "receivers", "games", "linked_group",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from liftboard import schema as S
 from liftboard.operators import attribution as A
 from liftboard.operators import feed as Fd
+from liftboard.operators import fixed_effects as Fe
 from liftboard.operators import quality as Qa
 from liftboard.plans import feed_jobs as FJ
 from liftboard.plans.analysis import analyze
@@ -96,3 +97,16 @@ def test_corrected_leaderboard_reads_the_stored_stints(spark, folder, monkeypatc
     FJ.corrected_leaderboard(spark, folder)
     files = boards[0].inputFiles()
     assert files and not [f for f in files if "/corrected_feed/" in f]
+
+
+def test_steps_of_the_fixed_effects_leave_the_matrix_in_place_and_broadcast_nothing(spark, monkeypatch):
+    plans, write = {}, Fe._Store.__call__
+    monkeypatch.setattr(Fe._Store, "__call__", lambda self, rows, name: (plans.update({name: plan(rows)}), write(self, rows, name))[1])
+    # Made-up stints of receivers who share passers.
+    rows = [(2010 + k % 3, f"q{k % 5}", f"p{k % 7}", 6 + k % 4, k % 11 / 5, k % 4 / 3) for k in range(60)]
+    stints = spark.createDataFrame(rows, "season int, qb_id string, player_id string, games_together long, era_adj_ypg double, era_adj_tdpg double")
+    assert Fe.passer_fixed_effects(stints).count() == 5
+    steps = {name: text for name, text in plans.items() if re.match("(state|moved|groups|near)-", name)}
+    assert {"moved-1", "near-0"} <= set(steps) and not [name for name, text in steps.items() if "Broadcast" in text]
+    # The unknowns move to the matrix, the sums to their unknowns, and these to the sums.
+    assert steps["moved-1"].count("ENSURE_REQUIREMENTS") == 3
