@@ -25,6 +25,9 @@ CHOICE_BITS, PLACE_BITS = 8, 20
 MOST_IDS = 1 << 19
 PAIR_BITS = 18
 SURE = 3
+# How sure a guess is stands in the bits above its id.
+SURE_BITS = 20
+ONCE = 1 << SURE_BITS
 
 _HEADER = struct.Struct("<IIIII")
 _WORD = np.uint64(32)
@@ -37,8 +40,8 @@ class _Models:
     def __init__(self, lanes: int, size: int):
         self.size = size
         self.one = self.two = np.zeros(lanes, np.int64)
-        self.after_two, self.sure_two = np.full(1 << PAIR_BITS, -1), np.zeros(1 << PAIR_BITS, np.int64)
-        self.after_one, self.sure_one = np.full(size, -1), np.zeros(size, np.int64)
+        # The id that came last, or MOST_IDS, and how sure it is.
+        self.after_two, self.after_one = np.full(1 << PAIR_BITS, MOST_IDS), np.full(size, MOST_IDS)
         self.choices = np.ones((2 * (SURE + 1) ** 2, 3))
         self.counts, self.fresh, self.step = np.zeros(size), [], 0
         self._spread()
@@ -48,43 +51,46 @@ class _Models:
         room = (1 << PLACE_BITS) - self.size
         stretch = 1 + (self.counts * (room / max(1.0, self.counts.sum()))).astype(np.int64)
         stretch[0] += (1 << PLACE_BITS) - stretch.sum()
-        self.stretch, self.begin = stretch, np.cumsum(stretch) - stretch
-        self.owner = np.repeat(np.arange(self.size), stretch)
+        # The last entry, all places, is for ids that a model guessed.
+        self.stretch, self.begin = np.append(stretch, 1 << PLACE_BITS), np.append(np.cumsum(stretch) - stretch, 0)
+        self.owner = None
 
     def predict(self) -> None:
         self.pair = (self.two * 0x9E3779B1 + self.one * 0x85EBCA6B >> 7) & ((1 << PAIR_BITS) - 1)
-        self.guess_two, self.guess_one = self.after_two[self.pair], self.after_one[self.one]
-        same = self.guess_two == self.guess_one
-        self.case = (self.sure_two[self.pair] * (SURE + 1) + self.sure_one[self.one]) * 2 + same
+        self.last_two, self.last_one = self.after_two[self.pair], self.after_one[self.one]
+        self.guess_two, self.guess_one = self.last_two & (ONCE - 1), self.last_one & (ONCE - 1)
+        case = ((self.last_two >> SURE_BITS) * (SURE + 1) + (self.last_one >> SURE_BITS)) * 2 + (self.guess_two == self.guess_one)
+        self.case = case * 3
         whole = 1 << CHOICE_BITS
-        part = 1 + (self.choices[:, :2] * ((whole - 3) / self.choices.sum(axis=1, keepdims=True))).astype(np.int64)
-        self.part_two, self.part_one = part[self.case, 0], part[self.case, 1]
-        self.part_rest = whole - self.part_two - self.part_one
+        part = np.empty(self.choices.shape, np.int64)
+        part[:, :2] = 1 + (self.choices[:, :2] * ((whole - 3) / self.choices.sum(axis=1, keepdims=True))).astype(np.int64)
+        part[:, 2] = whole - part[:, 0] - part[:, 1]
+        self.parts, self.part_begins = part.ravel(), (np.cumsum(part, axis=1) - part << PLACE_BITS).ravel()
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids' chances begin, and how large they are."""
-        self.choice = np.where(ids == self.guess_two, 0, np.where(ids == self.guess_one, 1, 2))
-        rest = self.part_two + self.part_one
-        begin = np.where(self.choice == 2, (rest << PLACE_BITS) + self.part_rest * self.begin[ids], (self.choice * self.part_two) << PLACE_BITS)
-        size = np.where(self.choice == 2, self.part_rest * self.stretch[ids], np.where(self.choice == 0, self.part_two, self.part_one) << PLACE_BITS)
-        return begin.astype(np.uint64), size.astype(np.uint64)
+        self.wrong_two, self.wrong_one = ids != self.guess_two, ids != self.guess_one
+        rest = self.wrong_two & self.wrong_one
+        self.choice = self.case + (self.wrong_two.view(np.uint8) + rest.view(np.uint8))
+        part, place = self.parts[self.choice], np.where(rest, ids, self.size)
+        begin = self.part_begins[self.choice] + part * self.begin[place]
+        return begin.view(np.uint64), (part * self.stretch[place]).view(np.uint64)
 
     def find(self, at: np.ndarray) -> np.ndarray:
         """The ids whose chances lie at ``at``."""
-        at = at.astype(np.int64)
-        rest = self.part_two + self.part_one
-        place = np.maximum(at - (rest << PLACE_BITS), 0) // self.part_rest
-        choice = at >> PLACE_BITS
-        return np.where(choice < self.part_two, self.guess_two, np.where(choice < rest, self.guess_one, self.owner[place]))
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(self.size), self.stretch[:-1])
+        at, begin = at.view(np.int64), self.part_begins[self.case + 2]
+        ids = np.where(at < self.part_begins[self.case + 1], self.guess_two, self.guess_one)
+        rest = np.flatnonzero(at >= begin)
+        ids[rest] = self.owner[(at[rest] - begin[rest]) // self.parts[self.case[rest] + 2]]
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        self.choices += np.bincount(self.case * 3 + self.choice, minlength=self.choices.size).reshape(self.choices.shape)
-        for table, sure, at, guess in (
-            (self.after_two, self.sure_two, self.pair, self.guess_two),
-            (self.after_one, self.sure_one, self.one, self.guess_one),
-        ):
-            sure[at] = np.where(guess == ids, np.minimum(sure[at] + 1, SURE), 0)
-            table[at] = ids
+        self.choices += np.bincount(self.choice, minlength=self.choices.size).reshape(self.choices.shape)
+        surest = ids + SURE * ONCE
+        self.after_two[self.pair] = np.where(self.wrong_two, ids, np.minimum(self.last_two + ONCE, surest))
+        self.after_one[self.one] = np.where(self.wrong_one, ids, np.minimum(self.last_one + ONCE, surest))
         self.two, self.one = self.one, ids
         self.fresh.append(ids)
         self.step += 1

@@ -10,9 +10,11 @@ and a damaged one is recognised.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,57 +25,171 @@ from tokenizers import Tokenizer
 
 from liftboard.llm.bpe import spread
 from liftboard.llm.range_coder import decode_block, encode_block
-from liftboard.llm.words import NOT_SPACE, running_hash, span_hash, text_slices, word_spans
+from liftboard.llm.words import NOT_SPACE, running_hash, span_hash, text_slices
 from liftboard.session import run_dir, table_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
 BLOCK_IDS = 1 << 20
-# Memory for the ids of known words in each Python worker, and what an entry takes besides its bytes.
-CACHE_BYTES, ENTRY_BYTES = 1 << 28, 200
+# Room in each Python worker for known pieces of text (a power of two), and for their ids.
+SLOT_BITS, KEPT_IDS = 21, 1 << 24
+# Small arrays stay in the processor's cache.
+ENCODED_BYTES = 1 << 18
 
 BLOCKS = "part int, block int, n_ids long, doc_ids array<long>, lengths array<int>, coded binary"
 
+# Where vocabularies with this pattern end a token whatever else a text holds: between two
+# ASCII characters of different kinds, and at digits. An apostrophe may belong to the letters
+# after it, and a character beyond ASCII may change with the one before it.
+SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+LETTER, DIGIT, APOSTROPHE, OTHER, BEYOND, WHITE = range(6)
+TEXT_BORDER = 64
 
-class _Words(dict):
-    """Packed ids of words, as the tokenizer gives them; no token spans white space."""
+
+def _kind(byte: int) -> int:
+    if not NOT_SPACE[byte]:
+        return WHITE
+    if byte >= 0x80:
+        return BEYOND
+    return LETTER if chr(byte).isalpha() else DIGIT if chr(byte).isdigit() else APOSTROPHE if byte == ord("'") else OTHER
+
+
+def _splits(left: int, right: int) -> bool:
+    if BEYOND in (left, right):
+        return False
+    return DIGIT in (left, right) or (left == LETTER) != (right == LETTER) and (left, right) != (APOSTROPHE, LETTER)
+
+
+def _limits(split: bool) -> tuple[bytes, bytes]:
+    """Whether a piece starts, and whether one ends, between bytes of two kinds, by 8 * left + right."""
+    starts, ends = bytearray(256), bytearray(256)
+    for left, right, border in product(range(6), range(6), (0, TEXT_BORDER)):
+        apart = border or WHITE in (left, right) or split and _splits(left, right)
+        starts[border + 8 * left + right] = bool(apart and right != WHITE)
+        ends[border + 8 * left + right] = bool(apart and left != WHITE)
+    return bytes(starts), bytes(ends)
+
+
+KINDS = bytes(map(_kind, range(256)))
+
+
+class _Pieces:
+    """Ids of pieces of text, as the tokenizer gives them; no token spans two pieces.
+
+    Pieces are words, or parts of words if the vocabulary always splits them there. They are
+    known by their hashes, each of which has three slots; a piece that finds none free takes the last.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.size = 0
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.mark = self._ids(["!"])[0]
+        self.splits = SPLIT in tokenizer and len(self.mark) == 1
+        self.limits = _limits(self.splits)
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.places, self.sizes = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
+        # The first id is there for the ends of texts.
+        self.ids, self.used = np.full(1 << 20, END_OF_TEXT, np.uint32), 1
 
-    def find(self, words: list[bytes]) -> list[bytes]:
-        if self.size > CACHE_BYTES:
+    def spans(self, raw: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of all pieces of the texts."""
+        kinds = np.full(len(raw) + 2, WHITE, np.uint8)
+        kinds[1:-1] = np.frombuffer(raw.translate(KINDS), np.uint8)
+        pairs = kinds[:-1] * np.uint8(8) + kinds[1:]
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                pairs[at + 1 : at + len(token)] = 8 * LETTER + LETTER
+                at = raw.find(token, at + 1)
+        pairs[offsets] |= TEXT_BORDER
+        starts, ends = (np.flatnonzero(np.frombuffer(pairs.tobytes().translate(x), bool)) for x in self.limits)
+        return starts, ends
+
+    def find(self, raw: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each piece begin in ``self.ids``, and how many they are."""
+        if self.used > KEPT_IDS:
             self.clear()
-            self.size = 0
-        new = [w for w in words if w not in self]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = [np.array(e.ids, np.uint32).tobytes() for e in found]
-        self.update(zip(new, ids))
-        self.size += sum(map(len, new)) + sum(map(len, ids)) + ENTRY_BYTES * len(new)
-        return [self[w] for w in words]
+        hashes = hashes | np.uint64(1)  # zero marks a free slot
+        slots = self._slots(hashes, 0)
+        new = np.flatnonzero(self.hashes[slots] != hashes)
+        for turn in (1, 2):
+            other = self._slots(hashes[new], turn)
+            known = self.hashes[other] == hashes[new]
+            slots[new[known]] = other[known]
+            new = new[~known]
+        places, sizes = self.places[slots], self.sizes[slots]
+        if len(new):
+            distinct, first, piece = np.unique(hashes[new], return_index=True, return_inverse=True)
+            first = new[first]
+            own = self._encode([raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+            places[new], sizes[new] = (x[piece] for x in own)
+            self._keep(distinct, *own)
+        return places, sizes
+
+    @staticmethod
+    def _slots(hashes: np.ndarray, turn: int) -> np.ndarray:
+        return (hashes >> np.uint64(1 + SLOT_BITS * turn) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Append the ids of new pieces; returns where those of each begin, and how many they are."""
+        places, sizes = np.empty((2, len(texts)), np.int64)
+        rest = np.ones(len(texts), bool)
+        if self.splits:
+            # Letters are encoded as one text, which takes less time, with a mark after each piece.
+            letters = [k for k, text in enumerate(texts) if text.lower().isalpha()]
+            [found] = self._ids(["!".join([texts[k] for k in letters] + [""])])
+            found = np.array(found, np.uint32)
+            marks = np.flatnonzero(found == self.mark)
+            if len(marks) == len(letters):
+                begins = np.append(0, marks + 1)[:-1]
+                places[letters], sizes[letters] = self._append(found) + begins, marks - begins
+                rest[letters] = False
+        rest = np.flatnonzero(rest)
+        found = self._ids([texts[k] for k in rest.tolist()])
+        sizes[rest] = np.fromiter(map(len, found), np.int64, len(found))
+        places[rest] = self._append(np.fromiter(chain.from_iterable(found), np.uint32)) + np.cumsum(sizes[rest]) - sizes[rest]
+        return places, sizes
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _append(self, ids: np.ndarray) -> int:
+        begin, self.used = self.used, self.used + len(ids)
+        if self.used > len(self.ids):
+            self.ids = np.append(self.ids, np.empty(self.used, np.uint32))
+        self.ids[begin : self.used] = ids
+        return begin
+
+    def _keep(self, hashes: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> None:
+        for turn in range(3):
+            slots = self._slots(hashes, turn)
+            free = (self.hashes[slots] == 0) | (turn == 2)
+            self.hashes[slots[free]] = hashes[free]
+            kept = self.hashes[slots] == hashes
+            self.places[slots[kept]], self.sizes[slots[kept]] = places[kept], sizes[kept]
+            hashes, places, sizes = hashes[~kept], places[~kept], sizes[~kept]
 
 
 @lru_cache(maxsize=1)
-def known_words(tokenizer: str) -> _Words:
-    """The words that this process knows; a worker's later tasks start with those of its earlier ones."""
-    return _Words(tokenizer)
+def known_pieces(tokenizer: str) -> _Pieces:
+    """The pieces that this process knows; a worker's later tasks start with those of its earlier ones."""
+    return _Pieces(tokenizer)
 
 
-def encode_texts(data: np.ndarray, offsets: np.ndarray, words: _Words) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(data: np.ndarray, offsets: np.ndarray, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of UTF-8 texts laid end to end, END_OF_TEXT after each, and the number of ids of each text."""
     raw = data.tobytes()
-    starts, ends, before = word_spans(data, offsets, NOT_SPACE)
-    _, first, word = np.unique(span_hash(running_hash(data), starts, ends), return_index=True, return_inverse=True)
-    found = words.find([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
-    # One more word stands for the end of each text.
-    sizes = np.append(np.fromiter(map(len, found), np.int64, len(found)) // 4, 1)
-    ids = np.append(np.frombuffer(b"".join(found), np.uint32), np.uint32(END_OF_TEXT))
-    word = np.insert(word, before[1:], len(found))
-    counts = sizes[word]
-    limits = np.append(0, np.cumsum(counts))[np.append(0, before[1:] + np.arange(1, len(offsets)))]
-    return ids[spread((np.cumsum(sizes) - sizes)[word], counts)], np.diff(limits)
+    starts, ends = pieces.spans(raw, offsets)
+    places, sizes = pieces.find(raw, starts, ends, span_hash(running_hash(data), starts, ends))
+    # One more piece, of one id, stands for the end of each text.
+    after = np.searchsorted(starts, offsets[1:])
+    places, sizes = np.insert(places, after, 0), np.insert(sizes, after, 1)
+    limits = np.append(0, np.cumsum(sizes)[after + np.arange(len(after))])
+    return pieces.ids[spread(places, sizes)], np.diff(limits)
 
 
 def write_tokens(documents: DataFrame, vocabulary: str, path: str) -> None:
@@ -85,7 +201,7 @@ def write_tokens(documents: DataFrame, vocabulary: str, path: str) -> None:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, block = known_words(shared.value), TaskContext.get().partitionId(), 0
+        pieces, part, block = known_pieces(shared.value), TaskContext.get().partitionId(), 0
         docs, lengths, ids, size = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
@@ -100,8 +216,8 @@ def write_tokens(documents: DataFrame, vocabulary: str, path: str) -> None:
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column("text")):
-                own, n = encode_texts(data, offsets, words)
+            for row, data, offsets in text_slices(batch.column("text"), ENCODED_BYTES):
+                own, n = encode_texts(data, offsets, pieces)
                 docs.append(batch.column("doc_id").slice(row, len(n)).to_pylist())
                 lengths.append(n)
                 ids.append(own)

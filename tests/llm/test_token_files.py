@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from liftboard.llm import token_files as T
 from liftboard.llm.range_coder import MOST_IDS, decode_block, encode_block
+from liftboard.llm.words import text_slices
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], T.VOCABULARY)
 TEXTS = [
@@ -69,3 +71,36 @@ def test_files_hold_the_ids_in_order(spark, tmp_path, monkeypatch):
 def test_empty_table(spark, tmp_path):
     T.write_tokens(spark.createDataFrame([], "doc_id long, text string"), FILE, f"{tmp_path}/tokens")
     assert T.read_tokens(spark, f"{tmp_path}/tokens").collect() == []
+
+
+# Made up for the test: pieces that vocabularies join, split or change together with what is beside them.
+PARTS = [
+    "They", "'", "'s", "'RE", "re", "ll", "42", "7", "!", "!!", "...", "=", "<", "\u0338", "h", "H", "\u0331", "\u0301", "é", "İ",
+    "ß", "Σ", "—", "½", "٣", "中", "🙂", "\xa0", "\x1c", "\x00", "_", "<|endoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", " ", "\n",
+]
+
+
+@pytest.mark.parametrize("digits", [r"[\\p{N}]", r"[\\p{N}]+"])
+def test_pieces_have_the_ids_they_have_in_their_texts(digits, monkeypatch):
+    monkeypatch.setattr(T, "SLOT_BITS", 6)
+    monkeypatch.setattr(T, "KEPT_IDS", 3000)
+    with open(FILE, encoding="utf-8") as file:
+        vocabulary = file.read().replace(r"|[\\p{N}]|", f"|{digits}|")
+    library, pieces, random = Tokenizer.from_str(vocabulary), T._Pieces(vocabulary), np.random.default_rng(5)
+    for _ in range(40):
+        texts = ["".join(PARTS[k] for k in random.integers(0, len(PARTS), random.integers(0, 12))) for _ in range(60)]
+        for _, data, offsets in text_slices(pa.array(texts)):
+            ids, counts = T.encode_texts(data, offsets, pieces)
+        want = [[*e.ids, T.END_OF_TEXT] for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
+def test_known_letters_are_not_encoded_again():
+    with open(FILE, encoding="utf-8") as file:
+        pieces = T._Pieces(file.read())
+    seen, encode = [], pieces._encode
+    pieces._encode = lambda texts: seen.extend(texts) or encode(texts)
+    for text in ("cats, dogs", "(cats) 1234", "dogs... 4321 cats!", "cats'"):
+        for _, data, offsets in text_slices(pa.array([text])):
+            T.encode_texts(data, offsets, pieces)
+    assert sorted(seen) == sorted(["cats", ",", "dogs", "(", ")", "1", "2", "3", "4", "...", "!", "'"])
