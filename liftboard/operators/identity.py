identify_unmatched_players: scan the feed three times instead of five

Symptom: The job read the feed five times, and normalised names in Python up to twice for every row.
Evidence: Over 5.1 million rows, 30.9 million rows read (with the result read back), 7 Python steps in the plan, 827 JVM and 205 Python CPU seconds a GB, 64 MB shuffled. Spark had dropped the grouping that was to keep names distinct, as it had no effect on the result.
Fix: Rows that keep their id come from one scan, all others from a second, with one join. Ids are compared for each spelling first, so a spelling is normalised once. Rows that can't match are spread over all tasks of the join.
Effect: at 1 GB of input CPU 1332 -> 1034 s, shuffle 0.65 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 3.93 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6233 -> 4579 s, shuffle 3.96 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 35.68 -> 23.86 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1309 -> 971 s, shuffle 0.60 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 3.82 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -58,24 +58,29 @@ def identify_unmatched(feed: DataFrame) -> DataFrame:
     exactly one player has the season, team and normalised name of this row. 'name':
     the id is made of the normalised name, so namesakes share it. 'none': no name.
     """
-    key = ["season", "recent_team", "norm"]
+    name, team, norm = F.col("player_display_name"), F.col("recent_team"), F.col("norm")
+    # Without coalesce, Spark would normalise all rows just to drop nulls.
+    normal = F.coalesce(normalize_name(name), F.lit(""))
+    # Ids are first compared for each spelling, so that a spelling is normalised once and not in every row.
+    known = feed.where(has_own_id() & team.isNotNull() & name.isNotNull())
+    spellings = known.groupBy("season", "recent_team", "player_display_name").agg(F.min("player_id").alias("first"), F.max("player_id").alias("last"))
+    key = ["season", "recent_team", "sought"]
+    players = spellings.withColumn("sought", normal).groupBy(*key).agg(F.min("first").alias("matched"), F.max("last").alias("last"))
+    players = players.where("matched = last").drop("last")
+
+    named = feed.where(~has_own_id() & name.isNotNull()).withColumn("norm", F.nullif(normal, F.lit("")))
+    # Rows without a team or with a blank name match nothing. They are sought by a hash, or they would all meet in one task.
+    # No normalised name has its capitals.
+    alone = F.concat(F.lit("ROW "), F.xxhash64(*S.PLAYER_WEEKS_COLUMNS).cast("string"))
+    named = named.withColumns({
+        "sought": F.when(team.isNotNull() & norm.isNotNull(), norm).otherwise(alone),
+        "player_id": F.coalesce(F.concat(F.lit("name:"), norm), "player_id"),
+        "id_source": F.when(norm.isNotNull(), "name").otherwise("none"),
+    })
+    named = named.join(players, key, "left").withColumns({
+        "player_id": F.coalesce("matched", "player_id"),
+        "id_source": F.when(F.col("matched").isNotNull(), "matched").otherwise(F.col("id_source")),
+    })
+    others = feed.where(has_own_id() | name.isNull()).withColumn("id_source", F.when(has_own_id(), "given").otherwise("none"))
     columns = [*S.PLAYER_WEEKS_COLUMNS, "id_source"]
-    given = feed.where(has_own_id())
-    names = given.where("recent_team is not null and player_display_name is not null")
-    names = names.groupBy("season", "recent_team", "player_display_name", "player_id").agg(F.lit(1).alias("one"))
-    players = names.withColumn("norm", normalize_name("player_display_name")).groupBy(*key).agg(
-        F.min("player_id").alias("matched"), F.max("player_id").alias("last")
-    ).where("matched = last and norm != ''").drop("last")
-
-    others = feed.where(~has_own_id()).withColumn("norm", F.nullif(normalize_name("player_display_name"), F.lit("")))
-    named = others.where("norm is not null")
-    own = F.concat(F.lit("name:"), "norm")
-    # Rows without a team can't match, and would all meet in one task of the join.
-    on_team = named.where("recent_team is not null").join(players, key, "left").withColumns(
-        {"player_id": F.coalesce("matched", own), "id_source": F.when(F.col("matched").isNotNull(), "matched").otherwise("name")}
-    )
-    teamless = named.where("recent_team is null").withColumns({"player_id": own, "id_source": F.lit("name")})
-    nameless = others.where("norm is null").withColumn("id_source", F.lit("none"))
-    parts = [given.withColumn("id_source", F.lit("given")), on_team, teamless, nameless]
-    parts = [p.select(*columns) for p in parts]
-    return parts[0].unionAll(parts[1]).unionAll(parts[2]).unionAll(parts[3])
+    return others.select(*columns).unionAll(named.select(*columns))

@@ -12,10 +12,11 @@ from liftboard import schema as S
 from liftboard.operators import attribution as A
 from liftboard.operators import feed as Fd
 from liftboard.operators import fixed_effects as Fe
+from liftboard.operators import identity as Id
 from liftboard.operators import quality as Qa
 from liftboard.plans import feed_jobs as FJ
 from liftboard.plans.analysis import analyze
-from liftboard.sources import typed_weekly
+from liftboard.sources import read_player_weeks, typed_weekly
 from liftboard.streaming import snapshot
 from liftboard.streaming.versions import VersionedTable
 
@@ -71,6 +72,29 @@ def test_quality_summary_shuffles_the_feed_once(feed):
     assert [r[:] for r in summary.select("rows", "repeated_copies", "restated_keys").collect()] == [(4, 1, 1)]
 
 
+def test_unmatched_players_take_three_scans_and_normalise_spellings_once(spark, folder):
+    identified = plan(Id.identify_unmatched(read_player_weeks(spark, f"{folder}/player_weeks.parquet")))
+    assert identified.count("FileScan") == 3
+    # One for the rows without an id, one above the groups of each spelling.
+    assert len(re.findall(r"ArrowEvalPython.*\n", identified)) == 2
+    assert re.search(r"ArrowEvalPython.*\n[^\n]*SortAggregate\(key=\[season#\d+, recent_team#\d+, player_display_name#\d+\]", identified)
+
+
+def test_unmatched_players_on_rows_with_gaps(spark, feed):
+    # Made-up rows: team, id, name, and the id and source to find.
+    cases = [
+        ("A", "p1", "Ann Lee", "p1", "given"), ("A", "p1", "ann  lee", "p1", "given"), ("A", None, " ANN LEE", "p1", "matched"), ("A", None, " ANN LEE", "p1", "matched"),
+        ("A", "p2", "Bo", "p2", "given"), ("A", "p3", "BO", "p3", "given"), ("A", "00-0000000", "bo", "name:bo", "name"),
+        (None, "p4", "Cy", "p4", "given"), (None, None, "Cy", "name:cy", "name"), (None, None, None, None, "none"),
+        ("A", "p5", " ", "p5", "given"), ("A", "00-0000000", " ", "00-0000000", "none"), (None, None, "", None, "none"), ("A", "p6", None, "p6", "given"),
+    ]
+    rows = [tuple({"season": 2010, "recent_team": t, "player_id": i, "player_display_name": n}.get(c) for c in S.PLAYER_WEEKS_COLUMNS) for t, i, n, *_ in cases]
+    found = Id.identify_unmatched(spark.createDataFrame(rows, S.PLAYER_WEEKS))
+    columns = ["recent_team", "player_display_name", "player_id", "id_source"]
+    assert sorted(map(repr, map(tuple, found.select(*columns).collect()))) == sorted(repr((t, n, i, s)) for t, _, n, i, s in cases)
+    assert Id.identify_unmatched(feed.limit(0)).count() == 0
+
+
 def test_snapshot_writes_weeks_from_the_shuffle_of_the_merge(feed, tmp_path, monkeypatch):
     merged = []
     monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, places, batch_id: merged.append(rows))
