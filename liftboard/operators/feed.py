@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftboard import schema as S
@@ -36,9 +36,9 @@ def number_copies(feed: DataFrame, place: Sequence[str] = CORRECTION_KEY) -> Dat
     Rows come out sorted by VERSION_KEY, and dealt out by the columns ``place``. These
     must be equal for all rows of a player-week.
     """
-    measures = [c for c in S.PLAYER_WEEKS_COLUMNS if c not in VERSION_KEY]
-    equal = Window.partitionBy(*_version(place), *measures).orderBy("ingested_at")
-    return feed.repartition(*place).withColumn("_copy", F.row_number().over(equal))
+    # Equal rows share a rank and take successive row numbers.
+    loads = _loads(place)
+    return feed.repartition(*place).withColumn("_copy", F.row_number().over(loads) - F.rank().over(loads) + 1)
 
 
 def _version(place: Sequence[str]) -> list[str]:
@@ -46,6 +46,12 @@ def _version(place: Sequence[str]) -> list[str]:
     return [*VERSION_KEY, *(c for c in place if c not in VERSION_KEY)]
 
 
+def _loads(place: Sequence[str]) -> WindowSpec:
+    """The loads of a version, latest first, with equal rows side by side."""
+    rest = [c for c in S.PLAYER_WEEKS_COLUMNS if c not in [*VERSION_KEY, "ingested_at"]]
+    return Window.partitionBy(*_version(place)).orderBy(F.desc("ingested_at"), *rest)
+
+
 def latest_player_weeks(feed: DataFrame, place: Sequence[str] = CORRECTION_KEY) -> DataFrame:
     """Collapse exact copies and keep each version key's latest load.
 
@@ -54,9 +60,10 @@ def latest_player_weeks(feed: DataFrame, place: Sequence[str] = CORRECTION_KEY)
     result is idempotent and independent of row order. For ``place`` see
     ``number_copies``.
     """
-    distinct = number_copies(feed, place).where("_copy = 1")
-    rows = distinct.withColumn("_latest", F.max("ingested_at").over(Window.partitionBy(*_version(place))))
-    current = rows.where(~all_present(VERSION_KEY) | F.col("ingested_at").eqNullSafe(F.col("_latest")))
+    # Both columns come from one pass over the sorted rows; a filter between them would make it two.
+    rows = number_copies(feed, place).withColumn("_latest", F.first("ingested_at").over(_loads(place)))
+    latest = F.col("ingested_at").eqNullSafe(F.col("_latest"))
+    current = rows.where((F.col("_copy") == 1) & (~all_present(VERSION_KEY) | latest))
     # Copies may differ in the sign of a zero; whichever stays, it shows none.
     unsigned = {f.name: F.when(F.col(f.name) == 0, 0.0).otherwise(F.col(f.name)) for f in S.PLAYER_WEEKS if f.dataType.typeName() == "double"}
     return current.withColumns(unsigned).select(*S.PLAYER_WEEKS_COLUMNS)

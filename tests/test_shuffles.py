@@ -53,6 +53,26 @@ def test_latest_view_shuffles_the_feed_once(feed):
     assert sorted((r.player_id, r.receiving_yards) for r in latest.collect()) == [("q", 0.0), ("r", 2.0)]
 
 
+def test_latest_view_takes_one_pass_over_the_sorted_rows(feed):
+    latest = plan(Fd.latest_player_weeks(feed))
+    assert latest.count("Window") == 1 and latest.count("- Sort [") == 1
+
+
+def test_latest_view_of_odd_copies(spark):
+    # Made-up loads: player, yards, targets and hour. Copies with signed zeros, NaN and nulls; a restatement with two rows; rows without an id.
+    loads = [("z", 0.0, 1, 1), ("z", -0.0, 1, 1), ("n", float("nan"), None, 1), ("n", float("nan"), None, 1), ("r", 1.0, 1, 1), ("r", 3.0, 1, 2), ("r", 2.0, 1, 2),
+             ("r", 3.0, 1, 2), (None, 1.0, 1, 1), (None, 1.0, 1, 1), (None, 2.0, 1, 2), ("u", 1.0, 1, None), ("u", 2.0, 1, 1), ("v", 1.0, 1, None)]
+
+    def row(player, yards, targets, hour):
+        values = dict(season=2010, week=1, season_type="REG", recent_team="AAAA", player_id=player, player_display_name="x", position="WR",
+                      receiving_yards=yards, targets=targets, ingested_at=hour and dt.datetime(2010, 9, 9, hour))
+        return tuple(values.get(c) for c in S.PLAYER_WEEKS_COLUMNS)
+
+    latest = Fd.latest_player_weeks(spark.createDataFrame([row(*x) for x in loads], S.PLAYER_WEEKS))
+    found = sorted(f"{r.player_id} {r.receiving_yards} {r.targets}" for r in latest.collect())
+    assert found == ["None 1.0 1", "None 2.0 1", "n nan None", "r 2.0 1", "r 3.0 1", "u 2.0 1", "v 1.0 1", "z 0.0 1"]
+
+
 def test_latest_view_has_no_negative_zeros(feed):
     signed = feed.withColumn("receiving_yards", F.lit(-0.0))
     assert {str(r.receiving_yards) for r in Fd.latest_player_weeks(signed).collect()} == {"0.0"}
