@@ -61,7 +61,10 @@ class VersionedTable:
 
     def places(self, rows: DataFrame) -> set[str]:
         """Where ``rows`` belong: one name for each of their partitions."""
-        return {r[0] for r in rows.select(F.concat_ws("/", *self._names())).distinct().collect()} if self.keys else {""}
+        if not self.keys:
+            return {""}
+        # Names are made for each partition, not for each row.
+        return {r[0] for r in rows.select(*self.keys).distinct().select(F.concat_ws("/", *self._names())).collect()}
 
     def replace(self, rows: DataFrame, places: set[str], batch_id: int) -> None:
         """Put ``rows`` in the place of all that stands at ``places``, unless batch ``batch_id`` has done so before."""

@@ -122,6 +122,15 @@ def test_snapshot_writes_weeks_from_the_shuffle_of_the_merge(feed, tmp_path, mon
     assert shuffles(merged[0]) == 1
 
 
+def test_weeks_of_a_batch_are_told_apart_before_they_are_named(feed, tmp_path, monkeypatch):
+    plans, collect = [], type(feed).collect
+    monkeypatch.setattr(type(feed), "collect", lambda rows: (plans.append(plan(rows)), collect(rows))[1])
+    # Made-up rows: some of them without a week.
+    rows = feed.unionByName(feed.withColumn("week", F.lit(None).cast("int")))
+    assert snapshot.snapshot_table(str(tmp_path)).places(rows) == {"season=2010/week=1", "season=2010/week=null"}
+    assert re.search(r"HashAggregate\(keys=\[season#\d+, week#\d+\]", plans[0])
+
+
 def test_weeks_of_a_receiver_with_a_team_are_credited_together(feed):
     passers = feed.where("position = 'QB'")
     credited = A.attribute_to_primary(feed.where("position = 'WR'"), A.primary_qb(passers))
